@@ -244,12 +244,25 @@ def backtest_mse(predictions: DataFrame) -> DataFrame:
                                         F.avg(err).alias("mse"))
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def gaussian_density(e: pd.Series, h: pd.Series, start: pd.Series, step: pd.Series,
+                     points: pd.Series) -> pd.Series:
+    """Density of each value array on its grid ``start + k * step``, k < points."""
+    out = []
+    for vals, bw, x0, dx, m in zip(e, h, start, step, points):
+        x = x0 + dx * np.arange(int(m))
+        u = (x[:, None] - np.asarray(vals, dtype=float)[None, :]) / bw
+        out.append(np.exp(-0.5 * u * u).sum(axis=1) / (len(vals) * bw * np.sqrt(2 * np.pi)))
+    return pd.Series(out)
+
+
 def kernel_density(residuals: DataFrame, value: str = "residual", points: int = 1000) -> DataFrame:
     """Gaussian kernel density of each series' values on an even grid of ``points``.
 
     Bandwidth ``s * n^(-1/5)``; the grid runs from ``min - r/2`` to
     ``max + r/2``, ``r`` the range. Series with fewer than 2 values or a zero
-    range are left out. Each grid point sums over the series' value array.
+    range are left out. Spark gathers each series' values (at most 108) and
+    its statistics; the grid sums are one vectorised NumPy expression per series.
     """
     per = (residuals.groupBy(KEY)
            .agg(F.collect_list(value).alias("e"), F.count(value).alias("n"),
@@ -258,14 +271,25 @@ def kernel_density(residuals: DataFrame, value: str = "residual", points: int =
     per = (per.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
            .withColumn("start", F.col("lo") - (F.col("hi") - F.col("lo")) / 2)
            .withColumn("step", 2 * (F.col("hi") - F.col("lo")) / F.lit(points - 1)))
-    grid = per.select(KEY, "e", "n", "h", "start", "step",
-                      F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-    x = F.col("start") + F.col("k") * F.col("step")
-    grid = grid.withColumn("x", x)
-    kern = F.aggregate("e", F.lit(0.0),
-                       lambda a, v: a + F.exp(-F.pow((F.col("x") - v) / F.col("h"), 2) / 2))
-    norm = F.col("n") * F.col("h") * F.lit(float(np.sqrt(2 * np.pi)))
-    return grid.select(KEY, F.col("k").cast("int").alias("k"), "x", (kern / norm).alias("density"))
+    per = spread(per)
+    dens = gaussian_density(F.col("e"), F.col("h"), F.col("start"), F.col("step"), F.lit(points))
+    return (per.select(KEY, "start", "step", F.posexplode(dens).alias("k", "density"))
+            .select(KEY, F.col("k").cast("int").alias("k"),
+                    (F.col("start") + F.col("k") * F.col("step")).alias("x"), "density"))
+
+
+def spread(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Hash-partition per-series rows over the cluster before Python work.
+
+    Small per-series tables would otherwise be coalesced into a few
+    partitions by adaptive execution, leaving the fits on a few cores. The
+    partitioning is by a hash of the key, not the key itself, so the planner
+    does not mistake it for the grouping shuffle before it and drop it.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, F.xxhash64(key))
 
 
 # Exact-likelihood AR(P) on first differences with a mean.
@@ -322,7 +346,7 @@ def _mle_columns(fit: Column) -> list[Column]:
 
 def fit_mle(series: DataFrame) -> DataFrame:
     """Per series: n_obs, mean_diff, phi, sigma, loglik, aic, bic, hqic, status (and values)."""
-    arr = ordered_values(series)
+    arr = spread(ordered_values(series))
     fit = arr.withColumn("_fit", fit_exact(F.col("values")))
     return fit.select(KEY, F.size("values").cast("long").alias("n_points"), *_mle_columns(F.col("_fit")),
                       "values", "times")
@@ -344,8 +368,7 @@ def walk_forward_mle(series: DataFrame, train_fraction: float = TRAIN_FRACTION)
     k = F.floor(F.col("n") * F.lit(train_fraction)).cast("int")
     tests = arr.select(KEY, "values", "times",
                        F.explode(F.sequence(k + 1, F.col("n"))).alias("position"))
-    tests = tests.where(F.col("position") > F.floor(F.size("values") * F.lit(train_fraction)))
-    tests = tests.withColumn("prefix", F.slice("values", 1, F.col("position") - 1))
+    tests = spread(tests.withColumn("prefix", F.slice("values", 1, F.col("position") - 1)))
     fit = tests.withColumn("_fit", fit_exact(F.col("prefix")))
     ok = fit["_fit.ok"]
     pred = mle_forecast(F.col("prefix"), F.col("_fit.mean_diff"), F.col("_fit.phi"))

@@ -3,9 +3,8 @@ decisions, and convert decisions into reviewer headcount.
 
 The heavy work is the daily rollups over the fact tables; everything after
 them runs on one row per day. ``CapacityHistory`` builds each rollup once
-per job and, when several consumers need it, checkpoints it to the shared
-checkpoint folder so that the models and the stand-in predictors reuse it
-without rescanning the facts (and survive a lost executor).
+per job and, when several consumers need it, caches it so that the models
+and the stand-in predictors reuse it without rescanning the facts.
 """
 
 from __future__ import annotations
@@ -70,7 +69,10 @@ class CapacityHistory:
         return read_table(self.spark, self.tables, name)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint() if self.materialize else df
+        # Reused rollups are small and their lineage is one scan and one
+        # aggregation, so caching them is cheaper than writing a checkpoint;
+        # a lost executor recomputes its cached blocks from that lineage.
+        return df.persist() if self.materialize else df
 
     @cached_property
     def plan_totals(self) -> DataFrame:

@@ -49,7 +49,10 @@ class PropensityInputs:
         return read_table(self.spark, self.tables, name)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint() if self.materialize else df
+        # Reused rollups are small and their lineage is one scan and one
+        # aggregation, so caching them is cheaper than writing a checkpoint;
+        # a lost executor recomputes its cached blocks from that lineage.
+        return df.persist() if self.materialize else df
 
     @property
     def training_source(self) -> str:

@@ -36,7 +36,7 @@ class SeriesInputs:
     @cached_property
     def series(self) -> DataFrame:
         s = so.ingest(self.raw())
-        return s.checkpoint() if self.materialize else s
+        return s.persist() if self.materialize else s
 
     @cached_property
     def lags(self) -> DataFrame:
@@ -45,7 +45,7 @@ class SeriesInputs:
     @cached_property
     def cls(self) -> DataFrame:
         fit = so.fit_cls(self.lags)
-        return fit.checkpoint() if self.materialize else fit
+        return fit.persist() if self.materialize else fit
 
     @cached_property
     def residuals(self) -> DataFrame:
