@@ -39,7 +39,7 @@ def _stable(df: DataFrame, key: str, partitions: int | None) -> DataFrame:
 
 
 def fit_forest(train: DataFrame, features: list[str], label: str, trees: int, seed: int = 0,
-               key: str = "date", max_depth: int = 12, max_bins: int = 64,
+               key: str = "date", max_depth: int = 8, max_bins: int = 64,
                partitions: int | None = None) -> PipelineModel:
     """Random-forest regressor on ``features``, every feature tried at every split.
 

@@ -9,6 +9,7 @@ and the stand-in predictors reuse it without rescanning the facts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import cached_property
 
@@ -188,6 +189,18 @@ class CapacityHistory:
                               DECISION_MODEL["trees"], seed=DECISION_MODEL["seed"])
         return model, train
 
+    def forests(self):
+        """The share, call and decision forests, fitted concurrently.
+
+        Each fit is a chain of small Spark jobs over a table bounded by the
+        calendar; submitting them from three threads lets their jobs overlap.
+        """
+        for table in (self.shares, self.call_matrix, self.decision_matrix):
+            table.columns
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [pool.submit(f) for f in (self.share_forest, self.call_forest, self.decision_forest)]
+            return [j.result() for j in jobs]
+
     def horizon_inputs(self, days: DataFrame) -> DataFrame:
         """Horizon rows as model inputs: calendar length as observed_days, weekday indicators."""
         return days.withColumn("observed_days", F.col("days_in_month").cast("long")).select(
@@ -195,9 +208,7 @@ class CapacityHistory:
 
     def forest_plan(self) -> DataFrame:
         """All horizon columns from the three forests (the published computation)."""
-        share_model, _ = self.share_forest()
-        call_model, _ = self.call_forest()
-        decision_model, _ = self.decision_forest()
+        (share_model, _), (call_model, _), (decision_model, _) = self.forests()
         days = self.horizon_inputs(self.planned_days())
         days = ml.predict(share_model, days, SHARE_FEATURES, "raw_share")
         days = al.rescale_shares(days, "raw_share", "daily_share", method="linear")
@@ -382,11 +393,12 @@ def decision_model_forecast(spark: SparkSession, tables: str, as_of: datetime =
 def forest_holdout_r2(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Holdout R-squared of the share, call and decision forests."""
     h = CapacityHistory(spark, tables, as_of, materialize=True)
+    share, calls, decisions = h.forests()
     rows = []
     for name, (model, data), features, label in [
-        ("share", h.share_forest(), SHARE_FEATURES, "daily_share"),
-        ("calls", h.call_forest(), CALL_FEATURES, "calls"),
-        ("decisions", h.decision_forest(), DECISION_FEATURES, "decisions"),
+        ("share", share, SHARE_FEATURES, "daily_share"),
+        ("calls", calls, CALL_FEATURES, "calls"),
+        ("decisions", decisions, DECISION_FEATURES, "decisions"),
     ]:
         scored = ml.predict(model, data.where(F.col("is_test")), features, "predicted")
         test = scored.agg(F.count(F.lit(1)).alias("test_rows"),
