@@ -20,4 +20,16 @@ def indicator(cond: Column) -> Column:
 
 def weekday_indicators(weekday: Column) -> list[Column]:
     """``is_mon, is_sat, is_sun, is_thu, is_tue, is_wed``; Friday is the base level."""
-    return [indicator(weekday == F.lit(w)).alias(f"is_{w.lower()}") for w in WEEKDAY_INDICATORS]
+    return one_hot(weekday, WEEKDAY_INDICATORS, [f"is_{w.lower()}" for w in WEEKDAY_INDICATORS])
+
+
+def one_hot(col: Column, vocabulary: list[str], names: list[str] | None = None,
+            drop_first: bool = False) -> list[Column]:
+    """Indicator columns, one per vocabulary level; NULL or unknown values give all zeros.
+
+    ``names`` are the output names (by default ``<level>``); ``drop_first``
+    leaves out the first level, which becomes the base of the others.
+    """
+    names = names or list(vocabulary)
+    pairs = list(zip(vocabulary, names))[1 if drop_first else 0:]
+    return [indicator(col == F.lit(level)).alias(name) for level, name in pairs]

@@ -97,3 +97,13 @@ def workflow_codes(listings: DataFrame, workflows: DataFrame) -> DataFrame:
     distinct = workflows.select("listing_id", "code").distinct()
     return (listings.where(F.col("is_active") == F.lit(True)).select("listing_id")
             .join(distinct, "listing_id", "left"))
+
+
+def align_features(df: DataFrame, columns: list[str], keep: list[str] = ("listing_id",)) -> DataFrame:
+    """Conform scoring rows to a model's training columns.
+
+    Columns the rows lack are added as 0, columns the model never saw are
+    dropped, and the training order is restored after the ``keep`` columns.
+    """
+    present = set(df.columns)
+    return df.select(*keep, *[F.col(c) if c in present else F.lit(0).alias(c) for c in columns])

@@ -30,6 +30,16 @@ def monthly_plan(plan: DataFrame, category: str = PLAN_CATEGORY) -> DataFrame:
             .agg(F.sum("kpi_value").cast("double").alias("plan_volume")))
 
 
+def batch_plans(plan: DataFrame, category: str = PLAN_CATEGORY) -> DataFrame:
+    """Planned total per plan batch and month of one KPI, over segments, current or not.
+
+    Columns: batch_id, month_start, plan_volume.
+    """
+    return (plan.where(F.col("kpi_category") == F.lit(category))
+            .groupBy("batch_id", "month_start")
+            .agg(F.sum("kpi_value").cast("double").alias("plan_volume")))
+
+
 def current_batch(plan: DataFrame) -> DataFrame:
     """One row: the highest batch id among rows flagged current (NULL when none)."""
     return (plan.where(F.col("is_current") == F.lit(True))

@@ -320,6 +320,24 @@ def daily_operations_actuals(spark: SparkSession, tables: str, as_of: datetime =
     return merge_actuals(spark, CapacityHistory(spark, tables, as_of), target)
 
 
+def plan_accuracy(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """How each plan batch's monthly approvals compared with the closed-listing volume.
+
+    One row per plan batch and completed month (before the ``as_of`` month)
+    that the batch planned: plan_volume, actual_volume (NULL when no listing
+    closed that month), error = plan - actual and abs_pct_error = |error| /
+    actual. It tracks plan quality release by release.
+    """
+    h = CapacityHistory(spark, tables, as_of)
+    plans = ru.batch_plans(h.table("plan_forecasts")).where(
+        F.col("month_start") < date_lit(as_of.date().replace(day=1)))
+    actual = h.months.select("month_start", F.col("month_volume").alias("actual_volume"))
+    out = plans.join(actual, "month_start", "left")
+    error = F.col("plan_volume") - F.col("actual_volume")
+    return out.select("batch_id", "month_start", "plan_volume", "actual_volume", error.alias("error"),
+                      F.try_divide(F.abs(error), F.col("actual_volume")).alias("abs_pct_error"))
+
+
 # Horizon jobs with stand-in predictors.
 
 ALLOCATION_COLUMNS = ["date", "month_start", "weekday", "plan_volume", "base_share",

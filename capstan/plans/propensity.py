@@ -135,7 +135,7 @@ def score(inputs: PropensityInputs):
     """
     labelled = inputs.labelled(inputs.training())
     model = inputs.fit(labelled)
-    feats = inputs.candidate_features(inputs.candidates())
+    feats = fe.align_features(inputs.candidate_features(inputs.candidates()), FEATURES)
     return ml.positive_probability(model, feats), labelled, model
 
 

@@ -201,3 +201,17 @@ def test_batch_gate_without_current_batch(spark):
     plan = spark.createDataFrame([(1, False), (2, None)], "batch_id long, is_current boolean")
     pubs = spark.createDataFrame([], "batch_id long, published_date date")
     assert capacity.batch_gate(plan, pubs).count() == 0
+
+
+def test_align_features_fills_reorders_and_drops(spark):
+    df = spark.createDataFrame([(1, 2.0, 5)], "listing_id long, b double, extra long")
+    out = fe.align_features(df, ["a", "b"])
+    assert out.columns == ["listing_id", "a", "b"]
+    assert tuple(out.first()) == (1, 0, 2.0)
+
+
+def test_one_hot_levels(spark):
+    from capstan.functions.columns import one_hot
+    df = spark.createDataFrame([("Fri",), ("Mon",), (None,)], "w string")
+    rows = df.select(*one_hot(F.col("w"), ["Fri", "Mon", "Sat"], drop_first=True)).collect()
+    assert [tuple(r) for r in rows] == [(0, 0), (1, 0), (0, 0)]
