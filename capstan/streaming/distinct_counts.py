@@ -1,26 +1,28 @@
 """Exact distinct counts per group, kept current while fact rows keep arriving.
 
-The stream may deliver rows in any order, more than once and late. Each
-micro-batch, in ``foreachBatch``:
-
-1. projects the batch to its distinct count keys (group columns plus the
-   counted ids) and writes them to a key table partitioned by month and
-   batch id. The partition of a batch is overwritten, so a batch replayed
-   after a stop writes the same files again instead of a second copy;
-2. finds the groups the batch touched and recounts them from the key table,
-   reading only the months they fall in, as absolute distinct counts, so
-   repeats never count twice and late rows simply update their group;
-3. upserts those groups into the result table by key.
-
-The stream's checkpoint records committed batches, so a restart resumes
-after the last one. The key table is the state exact distinct counts need
-when rows may arrive arbitrarily late.
+The stream may deliver rows in any order, more than once and late. For
+each counted id the stream is projected to ``(group..., measure, id)``; the
+projections are unioned and deduplicated by Structured Streaming's state
+store, which keeps every pair seen so far and lets through only pairs seen
+for the first time. Each micro-batch then, in ``foreachBatch``:
+
+1. counts its first-seen pairs per group and measure and writes these
+   increments to a table partitioned by month and batch id. A batch's
+   partition is overwritten, so a batch replayed after a stop (the state
+   store is restored with it, so it yields the same pairs) writes the same
+   increments again instead of a second copy;
+2. sums the increments of the groups it touched, reading only their months,
+   and upserts those totals into the result table.
+
+The state store holds one entry per distinct pair, the least that exact
+distinct counting needs when rows may come arbitrarily late; the increments
+table holds one small row per group, measure and batch.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,17 +34,13 @@ from capstan.sources.sinks import overwrite_partitions, path_exists, upsert
 
 @dataclass
 class DistinctCounts:
-    """What to count: ``counts`` maps output column to counted id column."""
+    """What to count: ``counts`` maps an output column to the id column it counts."""
 
     date_col: str
     group_cols: list[str]
     counts: dict[str, str]
     prepare: Callable[[DataFrame], DataFrame]
     having: Callable[[DataFrame], Column] | None = None
-    id_cols: list[str] = field(init=False)
-
-    def __post_init__(self):
-        self.id_cols = sorted(set(self.counts.values()))
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType,
@@ -68,27 +66,43 @@ def _month(col: str) -> Column:
     return F.date_format(F.col(col), "yyyy-MM")
 
 
+def first_seen_pairs(rows: DataFrame, spec: DistinctCounts) -> DataFrame:
+    """``(group..., measure, id)`` pairs, each emitted once over the life of the stream."""
+    rows = spec.prepare(rows)
+    types = {rows.schema[c].dataType for c in spec.counts.values()}
+    id_type = types.pop() if len(types) == 1 else T.StringType()
+    parts = [rows.where(F.col(c).isNotNull())
+             .select(*spec.group_cols, F.lit(name).alias("measure"), F.col(c).cast(id_type).alias("id"))
+             for name, c in spec.counts.items()]
+    pairs = parts[0]
+    for p in parts[1:]:
+        pairs = pairs.unionByName(p)
+    return pairs.dropDuplicates([*spec.group_cols, "measure", "id"])
+
+
 def make_batch_writer(spark: SparkSession, spec: DistinctCounts, out: str):
-    """The ``foreachBatch`` function that maintains ``out/keys`` and ``out/result``."""
-    keys_path, result_path = f"{out}/keys", f"{out}/result"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keys = (spec.prepare(batch).select(*spec.group_cols, *spec.id_cols).distinct()
-                .withColumn("month", _month(spec.date_col))
-                .withColumn("batch", F.lit(batch_id).cast("long")))
-        overwrite_partitions(keys, keys_path, ["month", "batch"])
-        mine = spark.read.parquet(keys_path).where(F.col("batch") == F.lit(batch_id))
+    """The ``foreachBatch`` function maintaining ``out/increments`` and ``out/result``."""
+    inc_path, result_path = f"{out}/increments", f"{out}/result"
+    measures = list(spec.counts)
+
+    def write(pairs: DataFrame, batch_id: int) -> None:
+        inc = (pairs.groupBy(*spec.group_cols, "measure").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("month", _month(spec.date_col))
+               .withColumn("batch", F.lit(batch_id).cast("long")))
+        overwrite_partitions(inc, inc_path, ["month", "batch"])
+        mine = spark.read.parquet(inc_path).where(F.col("batch") == F.lit(batch_id))
         touched = mine.select(*spec.group_cols).distinct().checkpoint()
         months = [r[0] for r in touched.select(_month(spec.date_col)).distinct().collect()]
         if not months:
             return
-        state = spark.read.parquet(keys_path).where(F.col("month").isin(months))
-        counts = (state.join(touched, spec.group_cols, "left_semi")
+        totals = (spark.read.parquet(inc_path).where(F.col("month").isin(months))
+                  .join(touched, spec.group_cols, "left_semi")
                   .groupBy(*spec.group_cols)
-                  .agg(*[F.count_distinct(c).alias(name) for name, c in spec.counts.items()]))
+                  .agg(*[F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("n"))), F.lit(0))
+                         .cast("long").alias(m) for m in measures]))
         if spec.having is not None:
-            counts = counts.where(spec.having(counts))
-        upsert(spark, counts.withColumn("month", _month(spec.date_col)), result_path,
+            totals = totals.where(spec.having(totals))
+        upsert(spark, totals.withColumn("month", _month(spec.date_col)), result_path,
                spec.group_cols, "month")
 
     return write
@@ -101,7 +115,8 @@ def run(spark: SparkSession, source: DataFrame, spec: DistinctCounts, out: str,
     With ``until_done`` the stream processes what is available now, stops,
     and the result table is returned; otherwise the running query is.
     """
-    query = (source.writeStream.foreachBatch(make_batch_writer(spark, spec, out))
+    query = (first_seen_pairs(source, spec).writeStream.outputMode("append")
+             .foreachBatch(make_batch_writer(spark, spec, out))
              .option("checkpointLocation", f"{out}/_checkpoint"))
     if until_done:
         query.trigger(availableNow=True).start().awaitTermination()

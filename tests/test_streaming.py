@@ -66,10 +66,12 @@ def test_replayed_batch_counts_once(spark):
     out = tempfile.mkdtemp(prefix="stream-replay-")
     spec = jobs.call_counts()
     writer = dc.make_batch_writer(spark, spec, out)
-    half = source_df.where(F.col("call_id") % 2 == 0)
-    writer(half, 0)
-    writer(half, 0)  # the same batch delivered again after a stop
-    writer(source_df, 1)
+    pairs = dc.first_seen_pairs(source_df, spec)
+    early = pairs.where(F.col("call_date") < F.lit("2022-01-01").cast("date"))
+    late = pairs.where(F.col("call_date") >= F.lit("2022-01-01").cast("date"))
+    writer(early, 0)
+    writer(early, 0)  # the same batch delivered again after a stop
+    writer(late, 1)
     got = dc.result(spark, spec, out)
     want = capacity.daily_call_volume(spark, tables)
     assert_same_rows(got.collect(), want.columns, (want.columns, [tuple(r) for r in want.collect()]))
