@@ -363,12 +363,16 @@ def mle_forecast(values: Column, mean_diff: Column, phi: Column) -> Column:
 
 
 def walk_forward_mle(series: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """One-step predictions at each test position from an exact-likelihood refit on the prefix."""
-    arr = ordered_values(series).withColumn("n", F.size("values"))
+    """One-step predictions at each test position from an exact-likelihood refit on the prefix.
+
+    Series arrays are spread over the cluster first; the prefixes are then
+    generated inside each task, so the expansion never crosses a shuffle.
+    """
+    arr = spread(ordered_values(series)).withColumn("n", F.size("values"))
     k = F.floor(F.col("n") * F.lit(train_fraction)).cast("int")
     tests = arr.select(KEY, "values", "times",
                        F.explode(F.sequence(k + 1, F.col("n"))).alias("position"))
-    tests = spread(tests.withColumn("prefix", F.slice("values", 1, F.col("position") - 1)))
+    tests = tests.withColumn("prefix", F.slice("values", 1, F.col("position") - 1))
     fit = tests.withColumn("_fit", fit_exact(F.col("prefix")))
     ok = fit["_fit.ok"]
     pred = mle_forecast(F.col("prefix"), F.col("_fit.mean_diff"), F.col("_fit.phi"))

@@ -40,7 +40,8 @@ class SeriesInputs:
 
     @cached_property
     def lags(self) -> DataFrame:
-        return so.difference_lags(self.series)
+        lags = so.difference_lags(self.series)
+        return lags.persist() if self.materialize else lags
 
     @cached_property
     def cls(self) -> DataFrame:
