@@ -171,6 +171,70 @@ class ExactAR:
         return np.where(np.isfinite(f), f, np.inf)
 
 
+    def loglik(self, mu: np.ndarray, phi: np.ndarray) -> np.ndarray:
+        """Log-likelihood at (mu, phi) with only the innovation variance profiled out."""
+        p = self.p
+        gam = unit_autocovariances(phi)
+        idx = np.abs(np.arange(p)[:, None] - np.arange(p)[None, :])
+        v = gam[:, idx]
+        logdet = np.linalg.slogdet(v)[1]
+        x_head = self.head - mu[:, None]
+        q0 = np.einsum("bi,bi->b", x_head, np.linalg.solve(v, x_head[:, :, None])[:, :, 0])
+        a = 1.0 - phi.sum(axis=1)
+        e = (self.tail - np.einsum("bti,bi->bt", self.lags, phi) - (mu * a)[:, None]) * self.mask
+        s = q0 + (e ** 2).sum(axis=1)
+        n = self.n
+        return -0.5 * n * (math.log(2 * math.pi) + 1.0) - 0.5 * n * np.log(s / n) - 0.5 * logdet
+
+
+def exact_ar_standard_errors(series: list[np.ndarray], mu: np.ndarray, phi: np.ndarray,
+                             p: int = 5, d: int = 1) -> np.ndarray:
+    """Standard errors [B, 1 + p] of (mean, phi) from the numerical observed information.
+
+    The Hessian of the log-likelihood (variance profiled out) is taken by
+    central differences at the fitted values; rows whose information matrix
+    is not positive definite are NaN.
+    """
+    b = len(series)
+    diffs = [np.diff(np.asarray(x, dtype=float), n=d) for x in series]
+    n_obs = np.array([len(x) for x in diffs])
+    width = int(n_obs.max()) if b else 0
+    pad = np.zeros((b, width))
+    for row, x in enumerate(diffs):
+        pad[row, :len(x)] = x
+    model = ExactAR(pad, n_obs, p)
+    theta = np.column_stack([mu, phi])
+    k = theta.shape[1]
+    step = 1e-4 * np.maximum(1.0, np.abs(theta))
+
+    def f(t):
+        return model.loglik(t[:, 0], t[:, 1:])
+
+    hess = np.zeros((b, k, k))
+    base = f(theta)
+    for i in range(k):
+        ei = np.zeros((b, k))
+        ei[:, i] = step[:, i]
+        hess[:, i, i] = (f(theta + ei) - 2 * base + f(theta - ei)) / step[:, i] ** 2
+        for j in range(i + 1, k):
+            ej = np.zeros((b, k))
+            ej[:, j] = step[:, j]
+            val = (f(theta + ei + ej) - f(theta + ei - ej) - f(theta - ei + ej) + f(theta - ei - ej))
+            hess[:, i, j] = hess[:, j, i] = val / (4 * step[:, i] * step[:, j])
+    se = np.full((b, k), np.nan)
+    for row in range(b):
+        info = -hess[row]
+        if np.all(np.isfinite(info)):
+            try:
+                cov = np.linalg.inv(info)
+            except np.linalg.LinAlgError:
+                continue
+            diag = np.diag(cov)
+            if np.all(diag > 0):
+                se[row] = np.sqrt(diag)
+    return se
+
+
 def _gradient(fun, u: np.ndarray, rows: np.ndarray, h: float = 1e-6) -> np.ndarray:
     b, p = u.shape
     g = np.zeros((b, p))

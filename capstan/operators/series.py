@@ -395,7 +395,9 @@ def term_tests(z: pd.Series, phi: pd.Series) -> pd.DataFrame:
     pv, rr, ri = [], [], []
     for zs, ph in zip(z, phi):
         if zs is None or ph is None:
-            pv.append(None), rr.append(None), ri.append(None)
+            pv.append(None)
+            rr.append(None)
+            ri.append(None)
             continue
         pv.append(list(am.normal_two_sided_p(np.asarray(zs, dtype=float))))
         coeffs = np.concatenate([-np.asarray(ph, dtype=float)[::-1], [1.0]])
@@ -407,29 +409,53 @@ def term_tests(z: pd.Series, phi: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"p_values": pv, "roots_real": rr, "roots_imag": ri})
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def exact_standard_errors(values: pd.Series, mean_diff: pd.Series, phi: pd.Series) -> pd.Series:
+    """Standard errors of (mean, phi) of exact-likelihood fits, one batch of series at once."""
+    if not len(values):
+        return pd.Series([], dtype=object)
+    se = am.exact_ar_standard_errors([np.asarray(v, dtype=float) for v in values],
+                                     mean_diff.to_numpy(dtype=float),
+                                     np.stack([np.asarray(p, dtype=float) for p in phi]), p=P)
+    return pd.Series([list(r) for r in se])
+
+
+def _terms(rows: DataFrame, first_term: str, method: str) -> DataFrame:
+    """Explode (coef, se) arrays into one row per term with z, p-value, interval and roots."""
+    z = F.zip_with("coef", "se", lambda c, s: F.try_divide(c, s))
+    rows = rows.withColumn("z", z).withColumn("_t", term_tests(F.col("z"), F.col("phi")))
+    names = F.array(F.lit(first_term), *[F.lit(f"ar.L{i}") for i in range(1, P + 1)])
+    rows = rows.select(KEY, F.posexplode(names).alias("i", "term"), "coef", "se", "z", "_t")
+    root = F.col("i") - 1
+    re = F.when(F.col("i") > 0, F.col("_t.roots_real")[root])
+    im = F.when(F.col("i") > 0, F.col("_t.roots_imag")[root])
+    coef, se = F.col("coef")[F.col("i")], F.col("se")[F.col("i")]
+    return rows.select(
+        KEY, F.lit(method).alias("method"), "term", coef.alias("coef"), se.alias("std_err"),
+        F.col("z")[F.col("i")].alias("z"), F.col("_t.p_values")[F.col("i")].alias("p_value"),
+        (coef - F.lit(Z95) * se).alias("ci_lower"), (coef + F.lit(Z95) * se).alias("ci_upper"),
+        re.alias("root_real"), im.alias("root_imag"), F.sqrt(re * re + im * im).alias("root_modulus"))
+
+
 def term_summary(fit: DataFrame) -> DataFrame:
-    """Per fitted series and term: estimate, standard error, z, p-value, 95% interval.
+    """Per least-squares fit and term: estimate, standard error, z, p-value, 95% interval.
 
     Standard errors use ``sse / (n_obs - 6)`` times the diagonal of the
     inverse cross-product matrix. AR rows also carry one root of the AR
     polynomial each (real part, imaginary part, modulus), sorted by modulus.
     """
     ok = fit.where(F.col("status") == "ok")
-    coef = F.concat(F.array("intercept"), F.col("phi"))
     s2 = F.col("sse") / (F.col("n_obs") - K)
-    se = F.transform("_inv_diag", lambda v: F.sqrt(v * s2))
-    z = F.zip_with(coef, se, lambda c, s: F.try_divide(c, s))
-    ok = ok.select(KEY, coef.alias("coef"), se.alias("se"), z.alias("z"), "phi")
-    ok = ok.withColumn("_t", term_tests(F.col("z"), F.col("phi")))
-    names = F.array(F.lit("const"), *[F.lit(f"ar.L{i}") for i in range(1, P + 1)])
-    rows = ok.select(KEY, F.posexplode(names).alias("i", "term"), "coef", "se", "z", "_t")
-    root = F.col("i") - 1
-    re = F.when(F.col("i") > 0, F.col("_t.roots_real")[root])
-    im = F.when(F.col("i") > 0, F.col("_t.roots_imag")[root])
-    return rows.select(
-        KEY, "term", F.col("coef")[F.col("i")].alias("coef"), F.col("se")[F.col("i")].alias("std_err"),
-        F.col("z")[F.col("i")].alias("z"), F.col("_t.p_values")[F.col("i")].alias("p_value"),
-        (F.col("coef")[F.col("i")] - F.lit(Z95) * F.col("se")[F.col("i")]).alias("ci_lower"),
-        (F.col("coef")[F.col("i")] + F.lit(Z95) * F.col("se")[F.col("i")]).alias("ci_upper"),
-        re.alias("root_real"), im.alias("root_imag"),
-        F.sqrt(re * re + im * im).alias("root_modulus"))
+    rows = ok.select(KEY, F.concat(F.array("intercept"), F.col("phi")).alias("coef"),
+                     F.transform("_inv_diag", lambda v: F.sqrt(v * s2)).alias("se"), "phi")
+    return _terms(rows, "const", "cls")
+
+
+def term_summary_mle(fit: DataFrame) -> DataFrame:
+    """Per exact-likelihood fit and term ('mean', 'ar.L1'..): estimate and observed-information
+    standard error, z, p-value, 95% interval and AR roots."""
+    ok = spread(fit.where(F.col("status") == "ok"))
+    rows = ok.select(KEY, F.concat(F.array("mean_diff"), F.col("phi")).alias("coef"),
+                     exact_standard_errors(F.col("values"), F.col("mean_diff"), F.col("phi")).alias("se"),
+                     "phi")
+    return _terms(rows, "mean", "mle")

@@ -98,8 +98,12 @@ def arima_fit_mle(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF)
 
 
 def arima_term_summary(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    """Coefficient table of each least-squares fit, with AR roots."""
-    return so.term_summary(SeriesInputs(spark, tables).cls)
+    """Coefficient tables of the least-squares and exact-likelihood fits, with AR roots.
+
+    One row per series, method ('cls' or 'mle') and term.
+    """
+    inputs = SeriesInputs(spark, tables, materialize=True)
+    return so.term_summary(inputs.cls).unionByName(so.term_summary_mle(so.fit_mle(inputs.series)))
 
 
 def arima_residuals_cls(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:

@@ -214,3 +214,27 @@ def test_walk_forward_never_sees_later_points(spark):
         if pos <= 30:
             assert a[pos] == pytest.approx(b[pos], rel=1e-12)
     assert a[31] != pytest.approx(b[31])
+
+
+def test_term_summary_both_methods(spark, sales):
+    lags = so.difference_lags(sales)
+    cls = {r["term"]: r for r in so.term_summary(so.fit_cls(lags)).collect()}
+    assert list(cls) == ["const", "ar.L1", "ar.L2", "ar.L3", "ar.L4", "ar.L5"] or set(cls) == {
+        "const", "ar.L1", "ar.L2", "ar.L3", "ar.L4", "ar.L5"}
+    y = np.array(SALES)
+    d = np.diff(y)
+    x = np.column_stack([np.ones(len(d) - 5)] + [d[5 - i:len(d) - i] for i in range(1, 6)])
+    coef, res, *_ = np.linalg.lstsq(x, d[5:], rcond=None)
+    cov = res[0] / (len(d) - 5 - 6) * np.linalg.inv(x.T @ x)
+    assert cls["ar.L1"]["std_err"] == pytest.approx(np.sqrt(cov[1, 1]), rel=1e-6)
+    assert cls["const"]["coef"] == pytest.approx(coef[0], rel=1e-9)
+    roots = np.roots(np.concatenate([-coef[1:][::-1], [1.0]]))
+    assert sorted(r["root_modulus"] for t, r in cls.items() if t != "const") == pytest.approx(
+        sorted(abs(roots)), rel=1e-6)
+    mle = {r["term"]: r for r in so.term_summary_mle(so.fit_mle(sales)).collect()}
+    assert mle["mean"]["coef"] == pytest.approx(12.0649, rel=1e-3)
+    # Observed-information standard errors of (mean, phi1..phi5) for this series.
+    assert [mle[t]["std_err"] for t in ["mean", "ar.L1", "ar.L2", "ar.L3", "ar.L4", "ar.L5"]] == \
+        pytest.approx([3.652, 0.183, 0.282, 0.295, 0.280, 0.191], abs=2e-3)
+    assert all(r["std_err"] > 0 and 0 <= r["p_value"] <= 1 for r in mle.values())
+    assert all(r["root_modulus"] > 1 for t, r in mle.items() if t != "mean")
