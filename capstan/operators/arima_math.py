@@ -245,7 +245,7 @@ def _gradient(fun, u: np.ndarray, rows: np.ndarray, h: float = 1e-6) -> np.ndarr
     return g
 
 
-def minimise(fun, u0: np.ndarray, iterations: int = 200, gtol: float = 1e-7) -> np.ndarray:
+def minimise(fun, u0: np.ndarray, iterations: int = 200, gtol: float = 1e-5) -> np.ndarray:
     """Batched BFGS with backtracking; each step evaluates only the problems still moving.
 
     ``fun(u, rows)`` evaluates problems ``rows`` at points ``u``.
@@ -334,7 +334,7 @@ def fit_exact_ar(series: list[np.ndarray], p: int = 5, d: int = 1,
     for row, i in enumerate(idx):
         pad[row, :n_obs[i]] = diffs[i]
     model = ExactAR(pad, n_obs[idx], p)
-    start = _start_values(pad, n_obs[idx], p)
+    start = _start_values(model)
     u = minimise(model.objective, start)
     phi = pacf_to_ar(np.tanh(u))
     prof = model.profile(phi)
@@ -348,19 +348,30 @@ def fit_exact_ar(series: list[np.ndarray], p: int = 5, d: int = 1,
     return out
 
 
-def _start_values(pad: np.ndarray, n: np.ndarray, p: int) -> np.ndarray:
-    """Unconstrained start from conditional least squares, or 0 when that is not stationary."""
-    b, width = pad.shape
+def _start_values(model: ExactAR) -> np.ndarray:
+    """Unconstrained start from conditional least squares, or 0 where that is not stationary.
+
+    The least-squares systems of the whole batch are built from the padded
+    lag tensor and solved together.
+    """
+    p = model.p
+    b = model.lags.shape[0]
+    xtx = np.zeros((b, p + 1, p + 1))
+    xtx[:, 0, 0] = model.m
+    xtx[:, 0, 1:] = xtx[:, 1:, 0] = model.lags.sum(axis=1)
+    xtx[:, 1:, 1:] = np.einsum("bti,btj->bij", model.lags, model.lags)
+    xty = np.zeros((b, p + 1))
+    xty[:, 0] = model.tail.sum(axis=1)
+    xty[:, 1:] = np.einsum("bti,bt->bi", model.lags, model.tail)
+    ridge = 1e-10 * np.einsum("bii->b", xtx)[:, None, None] * np.eye(p + 1)
+    try:
+        coef = np.linalg.solve(xtx + ridge, xty[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        return np.zeros((b, p))
+    r = ar_to_pacf(coef[:, 1:])
+    good = np.all(np.isfinite(r), axis=1)
     start = np.zeros((b, p))
-    for row in range(b):
-        x = pad[row, :n[row]]
-        if len(x) <= p + 1:
-            continue
-        design = np.column_stack([np.ones(len(x) - p)] + [x[p - i:len(x) - i] for i in range(1, p + 1)])
-        coef, *_ = np.linalg.lstsq(design, x[p:], rcond=None)
-        r = ar_to_pacf(coef[None, 1:])[0]
-        if np.all(np.isfinite(r)):
-            start[row] = np.arctanh(np.clip(r, -0.95, 0.95))
+    start[good] = np.arctanh(np.clip(r[good], -0.95, 0.95))
     return start
 
 
