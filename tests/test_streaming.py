@@ -82,3 +82,12 @@ def test_registered_stream_reads_whole_table(spark):
     got = jobs.decision_counts_stream(spark, tables, out=tempfile.mkdtemp(prefix="stream-job-"))
     want = capacity.daily_decision_counts(spark, tables)
     assert_same_rows(got.collect(), want.columns, (want.columns, [tuple(r) for r in want.collect()]))
+
+
+@pytest.mark.parametrize("job", ["call_volume_stream", "decision_counts_stream", "reviewer_load_stream"])
+def test_registered_streams_match_sql(spark, job):
+    from capstan.plans import sql
+    from tests.conftest import duck, run_sql
+    tables = tables_dir("odd")
+    got = getattr(jobs, job)(spark, tables, out=tempfile.mkdtemp(prefix="stream-sql-"))
+    assert_same_rows(got.collect(), got.columns, run_sql(duck(tables), sql.load(job)))
