@@ -477,7 +477,8 @@ def publish_capacity_plan(spark: SparkSession, history: CapacityHistory, publica
     batch = gate[0]["batch_id"]
     days = _plan_columns(history.forest_plan(), F.lit(batch), date_lit(history.as_of))
     overwrite_partitions(days, forecast_path, ["batch_id"])
-    written = spark.read.parquet(forecast_path).where(F.col("batch_id") == F.lit(batch))
+    written = (spark.read.parquet(forecast_path).where(F.col("batch_id") == F.lit(batch))
+               .withColumn("batch_id", F.col("batch_id").cast("long")))
     entry = written.agg(F.first("batch_id").cast("long").alias("batch_id"),
                         F.first("published_date").alias("published_date"),
                         F.min("date").alias("horizon_start"),

@@ -104,9 +104,11 @@ def test_capacity_publication_appends_once(spark):
     tables = tables_dir("sf0.01")
     out = tempfile.mkdtemp(prefix="publish-")
     first = capacity.capacity_plan_publish(spark, tables, out=out)
+    assert first.schema.simpleString() == capacity.PLAN_SCHEMA.simpleString()
     assert first.count() == 92
     assert {r["batch_id"] for r in first.collect()} == {14}
-    assert capacity.capacity_plan_publish(spark, tables, out=out).count() == 0
+    gated = capacity.capacity_plan_publish(spark, tables, out=out)
+    assert gated.count() == 0 and gated.schema.simpleString() == capacity.PLAN_SCHEMA.simpleString()
     assert spark.read.parquet(f"{out}/daily_forecast").count() == 92
     log = spark.read.parquet(f"{out}/forecast_publications").collect()
     assert [(r["batch_id"], r["rows_written"]) for r in log] == [(14, 92)]
