@@ -75,3 +75,14 @@ def test_hot_listing_rollup_stays_exact(spark):
     assert hot["amount"] == sum(i % 7 for i in range(3000)) / 3000
     assert hot["label"] == 1000 / 3000
     assert len(out) == 6001
+
+
+def test_command_line_finds_jobs():
+    from capstan.__main__ import find_job
+    from capstan.plans import capacity
+    from capstan.streaming import jobs
+    assert find_job("capacity_plan_baseline") is capacity.capacity_plan_baseline
+    assert find_job("call_volume_stream") is jobs.call_volume_stream
+    import pytest
+    with pytest.raises(SystemExit):
+        find_job("batch_gate")
