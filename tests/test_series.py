@@ -163,8 +163,9 @@ def _numpy_cls(y):
     return coef
 
 
-def test_cls_matches_numpy_on_tables(spark):
-    inputs = sp.SeriesInputs(spark, tables_dir("sf0.01"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cls_matches_numpy_on_tables(spark, folder):
+    inputs = sp.SeriesInputs(spark, tables_dir(folder))
     values = {r["series_id"]: np.array(r["values"]) for r in so.ordered_values(inputs.series).collect()}
     fits = {r["series_id"]: r for r in inputs.cls.collect()}
     checked = 0
@@ -238,3 +239,24 @@ def test_term_summary_both_methods(spark, sales):
         pytest.approx([3.652, 0.183, 0.282, 0.295, 0.280, 0.191], abs=2e-3)
     assert all(r["std_err"] > 0 and 0 <= r["p_value"] <= 1 for r in mle.values())
     assert all(r["root_modulus"] > 1 for t, r in mle.items() if t != "mean")
+
+
+def test_mle_fits_are_local_maxima(spark):
+    from capstan.operators import arima_math as am
+    inputs = sp.SeriesInputs(spark, tables_dir("sf0.01"))
+    fits = [r for r in so.fit_mle(inputs.series).collect() if r["status"] == "ok"]
+    assert len(fits) > 10
+    rng = np.random.default_rng(11)
+    for r in fits:
+        d = np.diff(np.array(r["values"]))
+        model = am.ExactAR(d[None, :], np.array([len(d)]), 5)
+        mu, phi = np.array([r["mean_diff"]]), np.array([r["phi"]])
+        best = model.loglik(mu, phi)[0]
+        assert best == pytest.approx(r["loglik"], abs=1e-6)
+        for _ in range(20):
+            dm = rng.normal(scale=0.01 * (1 + abs(mu[0])), size=1)
+            dp = rng.normal(scale=0.01, size=(1, 5))
+            trial_phi = phi + dp
+            if not np.all(np.isfinite(am.ar_to_pacf(trial_phi))):
+                continue
+            assert model.loglik(mu + dm, trial_phi)[0] <= best + 1e-6
