@@ -110,8 +110,8 @@ def autocorrelation(series: DataFrame) -> DataFrame:
 
 # Least-squares AR(P) on first differences, with an intercept.
 
-def _regressors() -> list[Column]:
-    return [F.lit(1.0)] + [F.col(f"diff_lag{i}") for i in range(1, P + 1)]
+def _regressors(p: int = P) -> list[Column]:
+    return [F.lit(1.0)] + [F.col(f"diff_lag{i}") for i in range(1, p + 1)]
 
 
 def cross_products(y: Column, xs: list[Column]) -> list[Column]:
@@ -125,7 +125,9 @@ def cross_products(y: Column, xs: list[Column]) -> list[Column]:
     return terms
 
 
-N_TERMS = K * (K + 1) // 2 + K + 1
+def n_terms(k: int) -> int:
+    """Packed cross products of a regression with ``k`` regressors."""
+    return k * (k + 1) // 2 + k + 1
 
 FIT_SCHEMA = T.StructType([
     T.StructField("intercept", T.DoubleType()),
@@ -137,10 +139,11 @@ FIT_SCHEMA = T.StructType([
 
 
 @F.pandas_udf(FIT_SCHEMA)
-def solve_normal_equations(sums: pd.Series, n_obs: pd.Series) -> pd.DataFrame:
-    """Solve each row's AR normal equations from its packed sums."""
-    mat = np.stack([np.asarray(s, dtype=float) for s in sums]) if len(sums) else np.zeros((0, N_TERMS))
-    res = am.solve_least_squares(mat, n_obs.to_numpy(dtype=float), K)
+def solve_normal_equations(sums: pd.Series, n_obs: pd.Series, k: pd.Series) -> pd.DataFrame:
+    """Solve each row's AR normal equations from its packed sums (``k`` regressors)."""
+    width = int(k.iloc[0]) if len(k) else K
+    mat = np.stack([np.asarray(s, dtype=float) for s in sums]) if len(sums) else np.zeros((0, n_terms(width)))
+    res = am.solve_least_squares(mat, n_obs.to_numpy(dtype=float), width)
     ok = res["ok"]
     beta = res["beta"]
     return pd.DataFrame({
@@ -165,16 +168,19 @@ def _fit_columns(fit: Column, n_obs: Column) -> list[Column]:
     ]
 
 
-def fit_cls(lags: DataFrame) -> DataFrame:
-    """Per series: n_points, n_obs, intercept, drift_mean, phi, sse, sigma, status (and _inv_diag)."""
-    rows = lags.where(F.col(f"diff_lag{P}").isNotNull())
-    sums = cross_products(F.col("diff"), _regressors())
+def fit_cls(lags: DataFrame, p: int = P) -> DataFrame:
+    """Per series: n_points, n_obs, intercept, drift_mean, phi, sse, sigma, status (and _inv_diag).
+
+    ``lags`` comes from ``difference_lags`` with at least ``p`` lags.
+    """
+    rows = lags.where(F.col(f"diff_lag{p}").isNotNull())
+    sums = cross_products(F.col("diff"), _regressors(p))
     per = (rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_obs"),
                                  *[F.sum(t).alias(f"_s{i}") for i, t in enumerate(sums)]))
     points = lags.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_points"))
     per = points.join(per, KEY, "left").withColumn("n_obs", F.coalesce("n_obs", F.lit(0)))
-    packed = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) for i in range(N_TERMS)])
-    fit = per.withColumn("_fit", solve_normal_equations(packed, F.col("n_obs")))
+    packed = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) for i in range(len(sums))])
+    fit = per.withColumn("_fit", solve_normal_equations(packed, F.col("n_obs"), F.lit(p + 1)))
     return fit.select(KEY, "n_points", "n_obs", *_fit_columns(F.col("_fit"), F.col("n_obs")),
                       F.col("_fit.inv_diag").alias("_inv_diag"))
 
@@ -187,28 +193,28 @@ def _one_step(level: Column, intercept: Column, phi: Column, diffs: list[Column]
     return total
 
 
-def residuals_cls(lags: DataFrame, fit: DataFrame) -> DataFrame:
+def residuals_cls(lags: DataFrame, fit: DataFrame, p: int = P) -> DataFrame:
     """In-sample one-step residuals of fitted series: series_id, ts, actual, fitted, residual."""
     ok = fit.where(F.col("status") == "ok").select(KEY, "intercept", "phi")
-    rows = lags.where(F.col(f"diff_lag{P}").isNotNull()).join(ok, KEY)
+    rows = lags.where(F.col(f"diff_lag{p}").isNotNull()).join(ok, KEY)
     fitted = _one_step(F.lit(0.0), F.col("intercept"), F.col("phi"),
-                       [F.col(f"diff_lag{i}") for i in range(1, P + 1)])
+                       [F.col(f"diff_lag{i}") for i in range(1, p + 1)])
     return rows.select(KEY, "ts", F.col("diff").alias("actual"), fitted.alias("fitted"),
                        (F.col("diff") - fitted).alias("residual"))
 
 
-def next_value_cls(lags: DataFrame, fit: DataFrame) -> DataFrame:
-    """Next-month forecast of fitted series from the last point and its last P differences."""
+def next_value_cls(lags: DataFrame, fit: DataFrame, p: int = P) -> DataFrame:
+    """Next-month forecast of fitted series from the last point and its last ``p`` differences."""
     last = (lags.withColumn("_last", F.max("position").over(Window.partitionBy(KEY)))
             .where(F.col("position") == F.col("_last")))
     ok = fit.where(F.col("status") == "ok").select(KEY, "intercept", "phi")
-    diffs = [F.col("diff")] + [F.col(f"diff_lag{i}") for i in range(1, P)]
+    diffs = [F.col("diff")] + [F.col(f"diff_lag{i}") for i in range(1, p)]
     return last.join(ok, KEY).select(
         KEY, F.col("ts").alias("last_ts"), F.add_months("ts", 1).alias("next_ts"),
         _one_step(F.col("value"), F.col("intercept"), F.col("phi"), diffs).alias("next_value"))
 
 
-def walk_forward_cls(lags: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+def walk_forward_cls(lags: DataFrame, train_fraction: float = TRAIN_FRACTION, p: int = P) -> DataFrame:
     """One-step predictions at each test position from a refit on all earlier actual points.
 
     A running sum over ``rowsBetween(unboundedPreceding, -1)`` gives the
@@ -217,21 +223,21 @@ def walk_forward_cls(lags: DataFrame, train_fraction: float = TRAIN_FRACTION) ->
     """
     w = Window.partitionBy(KEY).orderBy("position")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    usable = F.col(f"diff_lag{P}").isNotNull()
-    sums = cross_products(F.col("diff"), _regressors())
+    usable = F.col(f"diff_lag{p}").isNotNull()
+    sums = cross_products(F.col("diff"), _regressors(p))
     df = lags.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(KEY)))
     df = df.select(KEY, "position", "ts", "value", "n",
                    F.lag("value", 1).over(w).alias("_prev"),
-                   *[F.col(f"diff_lag{i}") for i in range(1, P + 1)],
+                   *[F.col(f"diff_lag{i}") for i in range(1, p + 1)],
                    F.sum(F.when(usable, 1).otherwise(0)).over(before).alias("_n_obs"),
                    *[F.sum(F.when(usable, t).otherwise(0.0)).over(before).alias(f"_s{i}")
                      for i, t in enumerate(sums)])
     test = df.where(F.col("position") > F.floor(F.col("n") * F.lit(train_fraction)))
     n_obs = F.coalesce(F.col("_n_obs"), F.lit(0))
-    packed = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) for i in range(N_TERMS)])
-    test = test.withColumn("_fit", solve_normal_equations(packed, n_obs))
+    packed = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) for i in range(len(sums))])
+    test = test.withColumn("_fit", solve_normal_equations(packed, n_obs, F.lit(p + 1)))
     pred = _one_step(F.col("_prev"), F.col("_fit.intercept"), F.col("_fit.phi"),
-                     [F.col(f"diff_lag{i}") for i in range(1, P + 1)])
+                     [F.col(f"diff_lag{i}") for i in range(1, p + 1)])
     return test.select(KEY, "position", "ts", F.col("value").alias("actual"),
                        F.when(F.col("_fit.ok"), pred).alias("predicted"))
 
@@ -305,9 +311,10 @@ MLE_SCHEMA = T.StructType([
 
 
 @F.pandas_udf(MLE_SCHEMA)
-def fit_exact(values: pd.Series) -> pd.DataFrame:
+def fit_exact(values: pd.Series, order: pd.Series) -> pd.DataFrame:
     """Exact-likelihood AR fit of each ordered value array (one batch of series at once)."""
-    res = am.fit_exact_ar([np.asarray(v, dtype=float) for v in values], p=P)
+    p = int(order.iloc[0]) if len(order) else P
+    res = am.fit_exact_ar([np.asarray(v, dtype=float) for v in values], p=p, min_obs=p + 2)
     ok = res["ok"]
     return pd.DataFrame({
         "n_obs": res["n_obs"].astype("int64"),
@@ -327,7 +334,7 @@ def ordered_values(series: DataFrame) -> DataFrame:
                     F.transform("_pts", lambda s: s["ts"]).alias("times")))
 
 
-def _mle_columns(fit: Column) -> list[Column]:
+def _mle_columns(fit: Column, p: int = P) -> list[Column]:
     ok = fit["ok"]
     n = fit["n_obs"].cast("double")
     ll = fit["loglik"]
@@ -337,32 +344,35 @@ def _mle_columns(fit: Column) -> list[Column]:
         F.when(ok, fit["phi"]).alias("phi"),
         F.when(ok, fit["sigma"]).alias("sigma"),
         F.when(ok, ll).alias("loglik"),
-        F.when(ok, -2 * ll + 2 * (P + 2)).alias("aic"),
-        F.when(ok, -2 * ll + (P + 2) * F.log(n)).alias("bic"),
-        F.when(ok, -2 * ll + 2 * (P + 2) * F.log(F.log(n))).alias("hqic"),
+        F.when(ok, -2 * ll + 2 * (p + 2)).alias("aic"),
+        F.when(ok, -2 * ll + (p + 2) * F.log(n)).alias("bic"),
+        F.when(ok, -2 * ll + 2 * (p + 2) * F.log(F.log(n))).alias("hqic"),
         F.when(ok, "ok").otherwise("unfit").alias("status"),
     ]
 
 
-def fit_mle(series: DataFrame) -> DataFrame:
-    """Per series: n_obs, mean_diff, phi, sigma, loglik, aic, bic, hqic, status (and values)."""
+def fit_mle(series: DataFrame, p: int = P) -> DataFrame:
+    """Per series: n_obs, mean_diff, phi, sigma, loglik, aic, bic, hqic, status (and values).
+
+    Series with fewer than ``p + 2`` differences, or constant ones, are not fit.
+    """
     arr = spread(ordered_values(series))
-    fit = arr.withColumn("_fit", fit_exact(F.col("values")))
-    return fit.select(KEY, F.size("values").cast("long").alias("n_points"), *_mle_columns(F.col("_fit")),
+    fit = arr.withColumn("_fit", fit_exact(F.col("values"), F.lit(p)))
+    return fit.select(KEY, F.size("values").cast("long").alias("n_points"), *_mle_columns(F.col("_fit"), p),
                       "values", "times")
 
 
-def mle_forecast(values: Column, mean_diff: Column, phi: Column) -> Column:
+def mle_forecast(values: Column, mean_diff: Column, phi: Column, p: int = P) -> Column:
     """``y_n + mu * (1 - sum(phi)) + sum(phi[i] * d_{n-i})`` from an ordered value array."""
     phi_sum = F.aggregate(phi, F.lit(0.0), lambda a, v: a + v)
     total = F.element_at(values, -1) + mean_diff * (F.lit(1.0) - phi_sum)
-    for i in range(P):
+    for i in range(p):
         d = F.element_at(values, -(i + 1)) - F.element_at(values, -(i + 2))
         total = total + phi[i] * d
     return total
 
 
-def walk_forward_mle(series: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+def walk_forward_mle(series: DataFrame, train_fraction: float = TRAIN_FRACTION, p: int = P) -> DataFrame:
     """One-step predictions at each test position from an exact-likelihood refit on the prefix.
 
     Series arrays are spread over the cluster first; the prefixes are then
@@ -373,9 +383,9 @@ def walk_forward_mle(series: DataFrame, train_fraction: float = TRAIN_FRACTION)
     tests = arr.select(KEY, "values", "times",
                        F.explode(F.sequence(k + 1, F.col("n"))).alias("position"))
     tests = tests.withColumn("prefix", F.slice("values", 1, F.col("position") - 1))
-    fit = tests.withColumn("_fit", fit_exact(F.col("prefix")))
+    fit = tests.withColumn("_fit", fit_exact(F.col("prefix"), F.lit(p)))
     ok = fit["_fit.ok"]
-    pred = mle_forecast(F.col("prefix"), F.col("_fit.mean_diff"), F.col("_fit.phi"))
+    pred = mle_forecast(F.col("prefix"), F.col("_fit.mean_diff"), F.col("_fit.phi"), p)
     return fit.select(KEY, F.col("position").cast("int").alias("position"),
                       F.element_at("times", F.col("position")).alias("ts"),
                       F.element_at("values", F.col("position")).alias("actual"),
@@ -414,17 +424,17 @@ def exact_standard_errors(values: pd.Series, mean_diff: pd.Series, phi: pd.Serie
     """Standard errors of (mean, phi) of exact-likelihood fits, one batch of series at once."""
     if not len(values):
         return pd.Series([], dtype=object)
+    coefs = np.stack([np.asarray(c, dtype=float) for c in phi])
     se = am.exact_ar_standard_errors([np.asarray(v, dtype=float) for v in values],
-                                     mean_diff.to_numpy(dtype=float),
-                                     np.stack([np.asarray(p, dtype=float) for p in phi]), p=P)
+                                     mean_diff.to_numpy(dtype=float), coefs, p=coefs.shape[1])
     return pd.Series([list(r) for r in se])
 
 
-def _terms(rows: DataFrame, first_term: str, method: str) -> DataFrame:
+def _terms(rows: DataFrame, first_term: str, method: str, p: int = P) -> DataFrame:
     """Explode (coef, se) arrays into one row per term with z, p-value, interval and roots."""
     z = F.zip_with("coef", "se", lambda c, s: F.try_divide(c, s))
     rows = rows.withColumn("z", z).withColumn("_t", term_tests(F.col("z"), F.col("phi")))
-    names = F.array(F.lit(first_term), *[F.lit(f"ar.L{i}") for i in range(1, P + 1)])
+    names = F.array(F.lit(first_term), *[F.lit(f"ar.L{i}") for i in range(1, p + 1)])
     rows = rows.select(KEY, F.posexplode(names).alias("i", "term"), "coef", "se", "z", "_t")
     root = F.col("i") - 1
     re = F.when(F.col("i") > 0, F.col("_t.roots_real")[root])
@@ -437,7 +447,7 @@ def _terms(rows: DataFrame, first_term: str, method: str) -> DataFrame:
         re.alias("root_real"), im.alias("root_imag"), F.sqrt(re * re + im * im).alias("root_modulus"))
 
 
-def term_summary(fit: DataFrame) -> DataFrame:
+def term_summary(fit: DataFrame, p: int = P) -> DataFrame:
     """Per least-squares fit and term: estimate, standard error, z, p-value, 95% interval.
 
     Standard errors use ``sse / (n_obs - 6)`` times the diagonal of the
@@ -445,17 +455,37 @@ def term_summary(fit: DataFrame) -> DataFrame:
     polynomial each (real part, imaginary part, modulus), sorted by modulus.
     """
     ok = fit.where(F.col("status") == "ok")
-    s2 = F.col("sse") / (F.col("n_obs") - K)
+    s2 = F.col("sse") / (F.col("n_obs") - (p + 1))
     rows = ok.select(KEY, F.concat(F.array("intercept"), F.col("phi")).alias("coef"),
                      F.transform("_inv_diag", lambda v: F.sqrt(v * s2)).alias("se"), "phi")
-    return _terms(rows, "const", "cls")
+    return _terms(rows, "const", "cls", p)
 
 
-def term_summary_mle(fit: DataFrame) -> DataFrame:
+def term_summary_mle(fit: DataFrame, p: int = P) -> DataFrame:
     """Per exact-likelihood fit and term ('mean', 'ar.L1'..): estimate and observed-information
     standard error, z, p-value, 95% interval and AR roots."""
     ok = spread(fit.where(F.col("status") == "ok"))
     rows = ok.select(KEY, F.concat(F.array("mean_diff"), F.col("phi")).alias("coef"),
                      exact_standard_errors(F.col("values"), F.col("mean_diff"), F.col("phi")).alias("se"),
                      "phi")
-    return _terms(rows, "mean", "mle")
+    return _terms(rows, "mean", "mle", p)
+
+
+def fit_arima(series: DataFrame, order: tuple[int, int, int] = (P, 1, 0), method: str = "cls") -> DataFrame:
+    """Fit ARIMA(p, 1, 0) with drift to every series by ``cls`` or ``mle``.
+
+    Only first differences and pure autoregressions are offered: ``d`` must
+    be 1 and ``q`` 0.
+    """
+    p, d, q = order
+    if q != 0:
+        raise ValueError("moving-average terms are not supported (q must be 0)")
+    if d != 1:
+        raise ValueError("only first differences are supported (d must be 1)")
+    if p < 1:
+        raise ValueError("the autoregressive order must be at least 1")
+    if method == "cls":
+        return fit_cls(difference_lags(series, p), p)
+    if method == "mle":
+        return fit_mle(series, p)
+    raise ValueError(f"unknown method {method!r}")

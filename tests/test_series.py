@@ -260,3 +260,32 @@ def test_mle_fits_are_local_maxima(spark):
             if not np.all(np.isfinite(am.ar_to_pacf(trial_phi))):
                 continue
             assert model.loglik(mu + dm, trial_phi)[0] <= best + 1e-6
+
+
+@pytest.mark.parametrize("p", [1, 2, 3])
+def test_other_orders_match_numpy(spark, p):
+    series = so.ingest(_sales_raw(spark))
+    fit = so.fit_arima(series, (p, 1, 0), "cls").first()
+    d = np.diff(np.array(SALES))
+    x = np.column_stack([np.ones(len(d) - p)] + [d[p - i:len(d) - i] for i in range(1, p + 1)])
+    coef, *_ = np.linalg.lstsq(x, d[p:], rcond=None)
+    assert fit["n_obs"] == len(d) - p
+    assert fit["intercept"] == pytest.approx(coef[0], rel=1e-8)
+    assert fit["phi"] == pytest.approx(list(coef[1:]), rel=1e-8)
+    lags = so.difference_lags(series, p)
+    wf = so.walk_forward_cls(lags, p=p).orderBy("position").first()
+    y = np.array(SALES[:wf["position"] - 1])
+    dd = np.diff(y)
+    xx = np.column_stack([np.ones(len(dd) - p)] + [dd[p - i:len(dd) - i] for i in range(1, p + 1)])
+    c, *_ = np.linalg.lstsq(xx, dd[p:], rcond=None)
+    assert wf["predicted"] == pytest.approx(y[-1] + c[0] + sum(c[i] * dd[-i] for i in range(1, p + 1)), rel=1e-8)
+    mle = so.fit_arima(series, (p, 1, 0), "mle").first()
+    assert mle["status"] == "ok" and len(mle["phi"]) == p
+    assert mle["aic"] == pytest.approx(-2 * mle["loglik"] + 2 * (p + 2), rel=1e-12)
+
+
+def test_unsupported_orders_are_rejected(spark):
+    series = so.ingest(_sales_raw(spark))
+    for order in [(5, 1, 1), (5, 2, 0), (0, 1, 0)]:
+        with pytest.raises(ValueError):
+            so.fit_arima(series, order)
