@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstan.config import ATTRIBUTES, WORKFLOW_CODES, code_column
@@ -19,14 +19,23 @@ from capstan.functions.dates import date_lit, hour_boundaries, timestamp_lit
 
 
 def training_rollup(training: DataFrame, attributes: list[str] = ATTRIBUTES,
-                    codes: list[str] = WORKFLOW_CODES, label: str = "is_originated") -> DataFrame:
+                    codes: list[str] = WORKFLOW_CODES, label: str = "is_originated",
+                    fill: str = "after") -> DataFrame:
     """One row per listing: attribute means, exact code counts and the mean label.
 
-    Every row counts, repeated rows too. Booleans average as 1/0, NULLs are
-    skipped, and a NULL mean becomes 0. Codes outside ``codes`` and NULL
-    count nowhere; an absent code still gets its column of zeros.
+    Every row counts, repeated rows too. Booleans average as 1/0. With
+    ``fill="after"`` NULLs are skipped and a NULL mean becomes 0; with
+    ``fill="before"`` NULL attributes count as 0 in the mean. Codes outside
+    ``codes`` and NULL count nowhere; an absent code still gets its column of zeros.
     """
-    aggs = [F.avg(F.col(a).cast("double")).alias(a) for a in attributes]
+    if fill not in ("after", "before"):
+        raise ValueError(f"fill must be 'after' or 'before', not {fill!r}")
+
+    def value(a: str) -> Column:
+        v = F.col(a).cast("double")
+        return F.coalesce(v, F.lit(0.0)) if fill == "before" else v
+
+    aggs = [F.avg(value(a)).alias(a) for a in attributes]
     aggs += [F.count_if(F.col("code") == F.lit(c)).alias(code_column(c)) for c in codes]
     aggs.append(F.avg(F.col(label).cast("double")).alias("label"))
     return training.groupBy("listing_id").agg(*aggs).na.fill(0.0, subset=[*attributes, "label"])

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from capstan.config import RUN_AS_OF, WEEKDAY_INDICATORS
 from capstan.functions.columns import weekday_indicators
-from capstan.functions.dates import date_lit, month_start, weekday_name
+from capstan.functions.dates import date_lit, days_in_month, month_start, weekday_name
 from capstan.operators import allocation as al
 from capstan.operators import models as ml
 from capstan.operators import rollups as ru
@@ -65,6 +65,7 @@ class CapacityHistory:
         self.tables = tables
         self.as_of = as_of
         self.materialize = materialize
+        self._cached: list[DataFrame] = []
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables, name)
@@ -73,7 +74,16 @@ class CapacityHistory:
         # Reused rollups are small and their lineage is one scan and one
         # aggregation, so caching them is cheaper than writing a checkpoint;
         # a lost executor recomputes its cached blocks from that lineage.
-        return df.persist() if self.materialize else df
+        if not self.materialize:
+            return df
+        self._cached.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        """Drop the cached rollups once nothing lazy depends on them any more."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
     @cached_property
     def plan_totals(self) -> DataFrame:
@@ -168,8 +178,15 @@ class CapacityHistory:
 
     # Forests.
 
-    def share_forest(self):
-        train = ml.random_split(self.shares.withColumnRenamed("approval_date", "date")
+    def share_forest(self, days: str = "observed"):
+        """Share forest; month coverage in training is the observed day count, or with
+        ``days="calendar"`` the calendar length used when predicting."""
+        shares = self.shares
+        if days == "calendar":
+            shares = shares.withColumn("observed_days", days_in_month(F.col("approval_date")).cast("long"))
+        elif days != "observed":
+            raise ValueError(f"days must be 'observed' or 'calendar', not {days!r}")
+        train = ml.random_split(shares.withColumnRenamed("approval_date", "date")
                                 .select("date", "observed_days",
                                         *weekday_indicators(F.col("weekday")), "daily_share"),
                                 "date", HOLDOUT, SHARE_MODEL["split_seed"])
@@ -493,5 +510,8 @@ def capacity_plan_publish(spark: SparkSession, tables: str, as_of: datetime = RU
     out = out or workspace(spark, "capacity_plan_publish")
     history = CapacityHistory(spark, tables, as_of, materialize=True)
     log_path = f"{out}/forecast_publications"
-    return publish_capacity_plan(spark, history, publication_log(spark, tables, log_path),
-                                 f"{out}/daily_forecast", log_path)
+    try:
+        return publish_capacity_plan(spark, history, publication_log(spark, tables, log_path),
+                                     f"{out}/daily_forecast", log_path)
+    finally:
+        history.release()

@@ -44,15 +44,25 @@ class PropensityInputs:
         self.tables = tables
         self.as_of = as_of
         self.materialize = materialize
+        self._cached: list[DataFrame] = []
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables, name)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        # Reused rollups are small and their lineage is one scan and one
-        # aggregation, so caching them is cheaper than writing a checkpoint;
-        # a lost executor recomputes its cached blocks from that lineage.
-        return df.persist() if self.materialize else df
+        # The rollup and the candidates feed the fit, the scoring and the
+        # registry; caching keeps them from being recomputed, and a lost
+        # executor recomputes its cached blocks from their lineage.
+        if not self.materialize:
+            return df
+        self._cached.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        """Drop the cached frames once nothing lazy depends on them any more."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
     @property
     def training_source(self) -> str:
@@ -264,5 +274,8 @@ def propensity_ranking_publish(spark: SparkSession, tables: str, as_of: datetime
     out = out or workspace(spark, "propensity_ranking_publish")
     registry_path = f"{out}/model_registry"
     inputs = PropensityInputs(spark, tables, as_of, materialize=True)
-    return publish_ranking(spark, inputs, registry_view(spark, tables, registry_path),
-                           registry_path, f"{out}/ranking")
+    try:
+        return publish_ranking(spark, inputs, registry_view(spark, tables, registry_path),
+                               registry_path, f"{out}/ranking")
+    finally:
+        inputs.release()

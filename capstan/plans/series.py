@@ -29,24 +29,33 @@ class SeriesInputs:
         self.spark = spark
         self.tables = tables
         self.materialize = materialize
+        self._cached: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self.materialize:
+            self._cached.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        """Drop the cached frames once nothing lazy depends on them any more."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
     def raw(self) -> DataFrame:
         return read_raw_series(self.spark, f"{self.tables.rstrip('/')}/monthly_series.parquet")
 
     @cached_property
     def series(self) -> DataFrame:
-        s = so.ingest(self.raw())
-        return s.persist() if self.materialize else s
+        return self._keep(so.ingest(self.raw()))
 
     @cached_property
     def lags(self) -> DataFrame:
-        lags = so.difference_lags(self.series)
-        return lags.persist() if self.materialize else lags
+        return self._keep(so.difference_lags(self.series))
 
     @cached_property
     def cls(self) -> DataFrame:
-        fit = so.fit_cls(self.lags)
-        return fit.persist() if self.materialize else fit
+        return self._keep(so.fit_cls(self.lags))
 
     @cached_property
     def residuals(self) -> DataFrame:
@@ -169,7 +178,9 @@ def series_report_cls(spark: SparkSession, tables: str, as_of: datetime = RUN_AS
                       out: str | None = None) -> DataFrame:
     """Write and return the least-squares series report."""
     target = (out or workspace(spark, "series_report_cls")) + "/report"
-    replace_table(report_cls(SeriesInputs(spark, tables, materialize=True)), target)
+    inputs = SeriesInputs(spark, tables, materialize=True)
+    replace_table(report_cls(inputs), target)
+    inputs.release()
     return spark.read.parquet(target)
 
 
@@ -177,5 +188,7 @@ def series_report_mle(spark: SparkSession, tables: str, as_of: datetime = RUN_AS
                       out: str | None = None) -> DataFrame:
     """Write and return the exact-likelihood series report."""
     target = (out or workspace(spark, "series_report_mle")) + "/report"
-    replace_table(report_mle(SeriesInputs(spark, tables, materialize=True)), target)
+    inputs = SeriesInputs(spark, tables, materialize=True)
+    replace_table(report_mle(inputs), target)
+    inputs.release()
     return spark.read.parquet(target)

@@ -215,3 +215,18 @@ def test_one_hot_levels(spark):
     df = spark.createDataFrame([("Fri",), ("Mon",), (None,)], "w string")
     rows = df.select(*one_hot(F.col("w"), ["Fri", "Mon", "Sat"], drop_first=True)).collect()
     assert [tuple(r) for r in rows] == [(0, 0), (1, 0), (0, 0)]
+
+
+def test_training_rollup_fill_before(spark):
+    training = spark.createDataFrame([(1, 100.0, "ADDR", True), (1, None, "ADDR", False)],
+                                     "listing_id long, amount double, code string, is_originated boolean")
+    after = fe.training_rollup(training, ["amount"], ["ADDR"]).first()
+    before = fe.training_rollup(training, ["amount"], ["ADDR"], fill="before").first()
+    assert after["amount"] == 100.0 and before["amount"] == 50.0
+
+
+def test_share_forest_with_calendar_days(spark):
+    from tests.conftest import tables_dir
+    h = capacity.CapacityHistory(spark, tables_dir("sf0.001"))
+    model, train = h.share_forest(days="calendar")
+    assert {r[0] for r in train.select("observed_days").distinct().collect()} <= {28, 29, 30, 31}
