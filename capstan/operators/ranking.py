@@ -14,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capstan.session import checkpoint_root
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def rank_positions(df: DataFrame, order: list[Column], out: str = "position") -> DataFrame:
     """Add ``out`` = 0..n-1 following ``order``, which must be a total order."""
+    checkpoint_root(df.sparkSession)
     ranked = (df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
               .checkpoint())
     part = F.shiftright(F.col("_rid"), _INDEX_BITS)
