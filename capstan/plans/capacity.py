@@ -127,12 +127,12 @@ class CapacityHistory:
         before = self.as_of.date().replace(day=1)
         return ru.daily_share(self.volume, "approval_date", "volume", before=before)
 
-    def _matrix(self, other: DataFrame, other_date: str, driver: str, target: str) -> DataFrame:
+    def _matrix(self, other: DataFrame, other_date: str, feature: str, target: str) -> DataFrame:
         days = self.volume.join(other, self.volume["approval_date"] == other[other_date])
-        days = days.select(F.col("approval_date").alias("date"), driver, target)
+        days = days.select(F.col("approval_date").alias("date"), feature, target)
         return (days.join(self.months.select("month_start", "observed_days"),
                           month_start(F.col("date")) == F.col("month_start"))
-                .select("date", driver, "observed_days",
+                .select("date", feature, "observed_days",
                         *weekday_indicators(weekday_name(F.col("date"))), target))
 
     @cached_property

@@ -41,7 +41,7 @@ def _sales_raw(spark, extra=()):
 @pytest.fixture(scope="module")
 def sales(spark):
     # The caption and blank rows mimic the trailer of an exported file.
-    raw = _sales_raw(spark, [("sales", "Sales of shampoo over a three year period", None),
+    raw = _sales_raw(spark, [("sales", "Monthly sales over three years (caption made up for the test)", None),
                              ("sales", None, None), ("sales", "10-01", 5.0), ("sales", "1-13", 5.0),
                              ("sales", "1-01", 266.0)])
     return so.ingest(raw)
@@ -60,7 +60,7 @@ def test_csv_round_trip(spark):
         fh.write('"Month","Sales"\r\n')
         for i, v in enumerate(SALES):
             fh.write(f'"{1 + i // 12}-{1 + i % 12:02d}",{v}\r\n')
-        fh.write('\r\n"Sales of shampoo over a three year period"\r\n\r\n')
+        fh.write('\r\n"Monthly sales over three years (caption made up for the test)"\r\n\r\n')
     series = so.ingest(read_series_csv(spark, path))
     rows = series.orderBy("ts").collect()
     assert [r["value"] for r in rows] == SALES
