@@ -324,9 +324,12 @@ def fresh_actuals(history: CapacityHistory) -> DataFrame:
 
 
 def merge_actuals(spark: SparkSession, history: CapacityHistory, target: str) -> DataFrame:
-    """Upsert the fresh daily actuals into the table at ``target``, month partitions at a time."""
-    merge_by_key(spark, fresh_actuals(history), target, ["date"], "month",
-                 F.date_format(F.col("date"), "yyyy-MM"))
+    """Upsert the fresh daily actuals into the table at ``target``, a year partition at a time.
+
+    The table holds one row per day, so a year (at most 366 rows) is the
+    unit of rewrite: late rows rewrite only their year's partition.
+    """
+    merge_by_key(spark, fresh_actuals(history), target, ["date"], "year", F.year(F.col("date")))
     return spark.read.parquet(target).select("date", "volume", "manual_volume", "calls", "decisions")
 
 

@@ -200,10 +200,10 @@ def test_actuals_merge_rewrites_only_changed_months(spark):
         df.where(F.col(col) < cut).write.parquet(os.path.join(early, f"{name}.parquet"))
     target = os.path.join(tempfile.mkdtemp(prefix="actuals-"), "actuals")
     capacity.daily_operations_actuals(spark, early, target=target).count()
-    before = {d: sorted(os.listdir(os.path.join(target, d))) for d in os.listdir(target) if d.startswith("month=")}
+    before = {d: sorted(os.listdir(os.path.join(target, d))) for d in os.listdir(target) if d.startswith("year=")}
     merged = capacity.daily_operations_actuals(spark, tables, target=target)
     fresh = capacity.fresh_actuals(capacity.CapacityHistory(spark, tables))
     assert merged.exceptAll(fresh).count() == 0 and fresh.exceptAll(merged).count() == 0
-    after = {d: sorted(os.listdir(os.path.join(target, d))) for d in os.listdir(target) if d.startswith("month=")}
-    unchanged = [d for d in before if d < "month=2024-02"]
+    after = {d: sorted(os.listdir(os.path.join(target, d))) for d in os.listdir(target) if d.startswith("year=")}
+    unchanged = [d for d in before if d < "year=2024"]
     assert unchanged and all(before[d] == after[d] for d in unchanged)
