@@ -133,6 +133,27 @@ def listing_workflow_codes(spark: SparkSession, tables: str, as_of: datetime = R
                              read_table(spark, tables, "listing_workflows"))
 
 
+def origination_by_attempts(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Origination rate of training listings by the dialer attempts they received.
+
+    One row per total of attempts (0 for listings never called or with only
+    NULL attempts): listings, originations (listings with label 1) and
+    origination_rate = mean label. It shows how the chance of originating
+    changes with calling effort, which is what the attempt cut-off of the
+    call list trades against.
+    """
+    training = fe.training_rollup(read_table(spark, tables, "dialer_training"))
+    ids = training.select("listing_id")
+    attempts = (read_table(spark, tables, "call_attempts").join(ids, "listing_id", "left_semi")
+                .groupBy("listing_id").agg(F.sum("attempts").alias("total")))
+    rows = training.join(attempts, "listing_id", "left").withColumn(
+        "attempts", F.coalesce(F.col("total"), F.lit(0)).cast("long"))
+    return rows.groupBy("attempts").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("label") == F.lit(1.0)).alias("originations"),
+        F.avg("label").alias("origination_rate"))
+
+
 def holdout_split(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Seeded train/test flag of every training listing."""
     return PropensityInputs(spark, tables, as_of).split()
