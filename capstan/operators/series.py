@@ -15,6 +15,8 @@ a vectorised optimiser over each Arrow batch of series.
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -73,11 +75,16 @@ def chronological_split(series: DataFrame, train_fraction: float = TRAIN_FRACTIO
                      F.when(F.col("position") <= cut, "train").otherwise("test").alias("role"))
 
 
-def difference_lags(series: DataFrame, lags: int = P) -> DataFrame:
-    """First differences and their ``lags`` lags, by position (gaps in months ignored)."""
+def difference_lags(series: DataFrame, lags: int = P, d: int = 1) -> DataFrame:
+    """``d``-th differences (``diff``) and their ``lags`` lags, by position (gaps in months ignored).
+
+    With the default ``d = 1`` these are first differences; ``d = 0`` keeps the levels.
+    """
     w = _ordered()
-    df = (series.withColumn("position", F.row_number().over(w).cast("int"))
-          .withColumn("diff", F.col("value") - F.lag("value", 1).over(w)))
+    df = series.withColumn("position", F.row_number().over(w).cast("int")).withColumn("_d0", F.col("value"))
+    for k in range(1, d + 1):
+        df = df.withColumn(f"_d{k}", F.col(f"_d{k - 1}") - F.lag(f"_d{k - 1}", 1).over(w))
+    df = df.withColumn("diff", F.col(f"_d{d}"))
     return df.select(KEY, "position", "ts", "value", "diff",
                      *[F.lag("diff", i).over(w).alias(f"diff_lag{i}") for i in range(1, lags + 1)])
 
@@ -185,6 +192,17 @@ def fit_cls(lags: DataFrame, p: int = P) -> DataFrame:
                       F.col("_fit.inv_diag").alias("_inv_diag"))
 
 
+def undifference(levels: list[Column], d: int) -> Column:
+    """The part of the next level fixed by the ``d`` previous levels (``levels[j - 1]`` = y[t - j]).
+
+    y[t] = sum_j (-1)^(j+1) C(d, j) y[t - j] + (d-th difference at t).
+    """
+    total = F.lit(0.0)
+    for j in range(1, d + 1):
+        total = total + F.lit(float((-1) ** (j + 1) * comb(d, j))) * levels[j - 1]
+    return total
+
+
 def _one_step(level: Column, intercept: Column, phi: Column, diffs: list[Column]) -> Column:
     """``level + intercept + sum(phi[i] * diffs[i])``."""
     total = level + intercept
@@ -203,18 +221,22 @@ def residuals_cls(lags: DataFrame, fit: DataFrame, p: int = P) -> DataFrame:
                        (F.col("diff") - fitted).alias("residual"))
 
 
-def next_value_cls(lags: DataFrame, fit: DataFrame, p: int = P) -> DataFrame:
-    """Next-month forecast of fitted series from the last point and its last ``p`` differences."""
-    last = (lags.withColumn("_last", F.max("position").over(Window.partitionBy(KEY)))
+def next_value_cls(lags: DataFrame, fit: DataFrame, p: int = P, d: int = 1) -> DataFrame:
+    """Next-month forecast of fitted series from the last points and their last ``p`` differences."""
+    w = Window.partitionBy(KEY).orderBy("position")
+    last = (lags.select("*", *[F.lag("value", j).over(w).alias(f"_y{j}") for j in range(1, d)])
+            .withColumn("_last", F.max("position").over(Window.partitionBy(KEY)))
             .where(F.col("position") == F.col("_last")))
     ok = fit.where(F.col("status") == "ok").select(KEY, "intercept", "phi")
     diffs = [F.col("diff")] + [F.col(f"diff_lag{i}") for i in range(1, p)]
+    level = undifference([F.col("value")] + [F.col(f"_y{j}") for j in range(1, d)], d)
     return last.join(ok, KEY).select(
         KEY, F.col("ts").alias("last_ts"), F.add_months("ts", 1).alias("next_ts"),
-        _one_step(F.col("value"), F.col("intercept"), F.col("phi"), diffs).alias("next_value"))
+        _one_step(level, F.col("intercept"), F.col("phi"), diffs).alias("next_value"))
 
 
-def walk_forward_cls(lags: DataFrame, train_fraction: float = TRAIN_FRACTION, p: int = P) -> DataFrame:
+def walk_forward_cls(lags: DataFrame, train_fraction: float = TRAIN_FRACTION, p: int = P,
+                     d: int = 1) -> DataFrame:
     """One-step predictions at each test position from a refit on all earlier actual points.
 
     A running sum over ``rowsBetween(unboundedPreceding, -1)`` gives the
@@ -227,7 +249,7 @@ def walk_forward_cls(lags: DataFrame, train_fraction: float = TRAIN_FRACTION, p:
     sums = cross_products(F.col("diff"), _regressors(p))
     df = lags.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(KEY)))
     df = df.select(KEY, "position", "ts", "value", "n",
-                   F.lag("value", 1).over(w).alias("_prev"),
+                   undifference([F.lag("value", j).over(w) for j in range(1, d + 1)], d).alias("_prev"),
                    *[F.col(f"diff_lag{i}") for i in range(1, p + 1)],
                    F.sum(F.when(usable, 1).otherwise(0)).over(before).alias("_n_obs"),
                    *[F.sum(F.when(usable, t).otherwise(0.0)).over(before).alias(f"_s{i}")
@@ -311,10 +333,11 @@ MLE_SCHEMA = T.StructType([
 
 
 @F.pandas_udf(MLE_SCHEMA)
-def fit_exact(values: pd.Series, order: pd.Series) -> pd.DataFrame:
+def fit_exact(values: pd.Series, order: pd.Series, differences: pd.Series) -> pd.DataFrame:
     """Exact-likelihood AR fit of each ordered value array (one batch of series at once)."""
     p = int(order.iloc[0]) if len(order) else P
-    res = am.fit_exact_ar([np.asarray(v, dtype=float) for v in values], p=p, min_obs=p + 2)
+    d = int(differences.iloc[0]) if len(differences) else 1
+    res = am.fit_exact_ar([np.asarray(v, dtype=float) for v in values], p=p, d=d, min_obs=p + 2)
     ok = res["ok"]
     return pd.DataFrame({
         "n_obs": res["n_obs"].astype("int64"),
@@ -351,28 +374,34 @@ def _mle_columns(fit: Column, p: int = P) -> list[Column]:
     ]
 
 
-def fit_mle(series: DataFrame, p: int = P) -> DataFrame:
+def fit_mle(series: DataFrame, p: int = P, d: int = 1) -> DataFrame:
     """Per series: n_obs, mean_diff, phi, sigma, loglik, aic, bic, hqic, status (and values).
 
     Series with fewer than ``p + 2`` differences, or constant ones, are not fit.
     """
     arr = spread(ordered_values(series))
-    fit = arr.withColumn("_fit", fit_exact(F.col("values"), F.lit(p)))
+    fit = arr.withColumn("_fit", fit_exact(F.col("values"), F.lit(p), F.lit(d)))
     return fit.select(KEY, F.size("values").cast("long").alias("n_points"), *_mle_columns(F.col("_fit"), p),
                       "values", "times")
 
 
-def mle_forecast(values: Column, mean_diff: Column, phi: Column, p: int = P) -> Column:
-    """``y_n + mu * (1 - sum(phi)) + sum(phi[i] * d_{n-i})`` from an ordered value array."""
+def mle_forecast(values: Column, mean_diff: Column, phi: Column, p: int = P, d: int = 1) -> Column:
+    """Next level from an ordered value array: for first differences
+    ``y_n + mu * (1 - sum(phi)) + sum(phi[i] * d_{n-i})``, in general the
+    undifferenced one-step forecast of the ``d``-th differences."""
     phi_sum = F.aggregate(phi, F.lit(0.0), lambda a, v: a + v)
-    total = F.element_at(values, -1) + mean_diff * (F.lit(1.0) - phi_sum)
-    for i in range(p):
-        d = F.element_at(values, -(i + 1)) - F.element_at(values, -(i + 2))
-        total = total + phi[i] * d
+    level = undifference([F.element_at(values, -j) for j in range(1, d + 1)], d)
+    total = level + mean_diff * (F.lit(1.0) - phi_sum)
+    for i in range(1, p + 1):
+        diff = F.lit(0.0)
+        for k in range(d + 1):
+            diff = diff + F.lit(float((-1) ** k * comb(d, k))) * F.element_at(values, -(i + k))
+        total = total + phi[i - 1] * diff
     return total
 
 
-def walk_forward_mle(series: DataFrame, train_fraction: float = TRAIN_FRACTION, p: int = P) -> DataFrame:
+def walk_forward_mle(series: DataFrame, train_fraction: float = TRAIN_FRACTION, p: int = P,
+                     d: int = 1) -> DataFrame:
     """One-step predictions at each test position from an exact-likelihood refit on the prefix.
 
     Series arrays are spread over the cluster first; the prefixes are then
@@ -383,9 +412,9 @@ def walk_forward_mle(series: DataFrame, train_fraction: float = TRAIN_FRACTION,
     tests = arr.select(KEY, "values", "times",
                        F.explode(F.sequence(k + 1, F.col("n"))).alias("position"))
     tests = tests.withColumn("prefix", F.slice("values", 1, F.col("position") - 1))
-    fit = tests.withColumn("_fit", fit_exact(F.col("prefix"), F.lit(p)))
+    fit = tests.withColumn("_fit", fit_exact(F.col("prefix"), F.lit(p), F.lit(d)))
     ok = fit["_fit.ok"]
-    pred = mle_forecast(F.col("prefix"), F.col("_fit.mean_diff"), F.col("_fit.phi"), p)
+    pred = mle_forecast(F.col("prefix"), F.col("_fit.mean_diff"), F.col("_fit.phi"), p, d)
     return fit.select(KEY, F.col("position").cast("int").alias("position"),
                       F.element_at("times", F.col("position")).alias("ts"),
                       F.element_at("values", F.col("position")).alias("actual"),
@@ -420,13 +449,15 @@ def term_tests(z: pd.Series, phi: pd.Series) -> pd.DataFrame:
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
-def exact_standard_errors(values: pd.Series, mean_diff: pd.Series, phi: pd.Series) -> pd.Series:
+def exact_standard_errors(values: pd.Series, mean_diff: pd.Series, phi: pd.Series,
+                          differences: pd.Series) -> pd.Series:
     """Standard errors of (mean, phi) of exact-likelihood fits, one batch of series at once."""
     if not len(values):
         return pd.Series([], dtype=object)
     coefs = np.stack([np.asarray(c, dtype=float) for c in phi])
     se = am.exact_ar_standard_errors([np.asarray(v, dtype=float) for v in values],
-                                     mean_diff.to_numpy(dtype=float), coefs, p=coefs.shape[1])
+                                     mean_diff.to_numpy(dtype=float), coefs, p=coefs.shape[1],
+                                     d=int(differences.iloc[0]))
     return pd.Series([list(r) for r in se])
 
 
@@ -461,31 +492,31 @@ def term_summary(fit: DataFrame, p: int = P) -> DataFrame:
     return _terms(rows, "const", "cls", p)
 
 
-def term_summary_mle(fit: DataFrame, p: int = P) -> DataFrame:
+def term_summary_mle(fit: DataFrame, p: int = P, d: int = 1) -> DataFrame:
     """Per exact-likelihood fit and term ('mean', 'ar.L1'..): estimate and observed-information
     standard error, z, p-value, 95% interval and AR roots."""
     ok = spread(fit.where(F.col("status") == "ok"))
     rows = ok.select(KEY, F.concat(F.array("mean_diff"), F.col("phi")).alias("coef"),
-                     exact_standard_errors(F.col("values"), F.col("mean_diff"), F.col("phi")).alias("se"),
+                     exact_standard_errors(F.col("values"), F.col("mean_diff"), F.col("phi"),
+                                           F.lit(d)).alias("se"),
                      "phi")
     return _terms(rows, "mean", "mle", p)
 
 
 def fit_arima(series: DataFrame, order: tuple[int, int, int] = (P, 1, 0), method: str = "cls") -> DataFrame:
-    """Fit ARIMA(p, 1, 0) with drift to every series by ``cls`` or ``mle``.
+    """Fit ARIMA(p, d, 0) with a constant to every series by ``cls`` or ``mle``.
 
-    Only first differences and pure autoregressions are offered: ``d`` must
-    be 1 and ``q`` 0.
+    Pure autoregressions on ``d``-th differences: ``q`` must be 0.
     """
     p, d, q = order
     if q != 0:
         raise ValueError("moving-average terms are not supported (q must be 0)")
-    if d != 1:
-        raise ValueError("only first differences are supported (d must be 1)")
+    if d < 0:
+        raise ValueError("the differencing order must not be negative")
     if p < 1:
         raise ValueError("the autoregressive order must be at least 1")
     if method == "cls":
-        return fit_cls(difference_lags(series, p), p)
+        return fit_cls(difference_lags(series, p, d), p)
     if method == "mle":
-        return fit_mle(series, p)
+        return fit_mle(series, p, d)
     raise ValueError(f"unknown method {method!r}")

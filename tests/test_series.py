@@ -286,6 +286,36 @@ def test_other_orders_match_numpy(spark, p):
 
 def test_unsupported_orders_are_rejected(spark):
     series = so.ingest(_sales_raw(spark))
-    for order in [(5, 1, 1), (5, 2, 0), (0, 1, 0)]:
+    for order in [(5, 1, 1), (5, -1, 0), (0, 1, 0)]:
         with pytest.raises(ValueError):
             so.fit_arima(series, order)
+
+
+@pytest.mark.parametrize("d", [0, 2])
+def test_other_differencing_orders_match_numpy(spark, d):
+    p = 2
+    series = so.ingest(_sales_raw(spark))
+    y = np.array(SALES)
+    z = np.diff(y, n=d) if d else y
+    x = np.column_stack([np.ones(len(z) - p)] + [z[p - i:len(z) - i] for i in range(1, p + 1)])
+    coef, *_ = np.linalg.lstsq(x, z[p:], rcond=None)
+    fit = so.fit_arima(series, (p, d, 0), "cls").first()
+    assert fit["n_obs"] == len(y) - d - p
+    assert fit["phi"] == pytest.approx(list(coef[1:]), rel=1e-8)
+    lags = so.difference_lags(series, p, d)
+    step = coef[0] + sum(coef[i] * z[-i] for i in range(1, p + 1))
+    level = {0: 0.0, 2: 2 * y[-1] - y[-2]}[d]
+    nxt = so.next_value_cls(lags, so.fit_cls(lags, p), p, d).first()["next_value"]
+    assert nxt == pytest.approx(level + step, rel=1e-8)
+    wf = so.walk_forward_cls(lags, p=p, d=d).orderBy("position").first()
+    yy = y[:wf["position"] - 1]
+    zz = np.diff(yy, n=d) if d else yy
+    xx = np.column_stack([np.ones(len(zz) - p)] + [zz[p - i:len(zz) - i] for i in range(1, p + 1)])
+    c, *_ = np.linalg.lstsq(xx, zz[p:], rcond=None)
+    lv = {0: 0.0, 2: 2 * yy[-1] - yy[-2]}[d]
+    assert wf["predicted"] == pytest.approx(lv + c[0] + sum(c[i] * zz[-i] for i in range(1, p + 1)), rel=1e-8)
+    mle = so.fit_mle(series, p, d).first()
+    assert mle["status"] == "ok" and mle["n_obs"] == len(y) - d
+    pred = so.fit_mle(series, p, d).select(so.mle_forecast(F.col("values"), F.col("mean_diff"), F.col("phi"), p, d)).first()[0]
+    mu, ph = mle["mean_diff"], np.array(mle["phi"])
+    assert pred == pytest.approx(level + mu * (1 - ph.sum()) + sum(ph[i - 1] * z[-i] for i in range(1, p + 1)), rel=1e-9)
