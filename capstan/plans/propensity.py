@@ -23,6 +23,9 @@ from capstan.sources.tables import read_table
 FEATURES = [*ATTRIBUTES, *[code_column(c) for c in WORKFLOW_CODES]]
 HOLDOUT = 0.33
 SPLIT_SEED = 69
+# Training rows are hash-partitioned into this many sorted partitions whatever
+# the cluster's settings, so a seed gives the same model everywhere.
+TRAINING_PARTITIONS = 32
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("model_id", T.LongType()), T.StructField("forecast_id", T.LongType()),
@@ -89,7 +92,7 @@ class PropensityInputs:
 
     def fit(self, labelled: DataFrame):
         return ml.fit_boosted(labelled.where(~F.col("is_test")), FEATURES, "label", "listing_id",
-                              partitions=int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+                              partitions=TRAINING_PARTITIONS)
 
 
 def with_gain(df: DataFrame) -> DataFrame:
