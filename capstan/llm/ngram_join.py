@@ -1,16 +1,22 @@
 """Exact Jaccard join of documents on word n-grams.
 
-Two documents whose n-gram sets differ in at most d members agree on at least
-one of d + 1 hash ranges, so documents are first put into blocks by their
-contents of such ranges (or, below a similarity of 0.87, by the first n-grams in hash order,
-of which linked documents share one). Each block then multiplies its sparse
-document by n-gram incidence matrix with its transpose, which accumulates the
-overlap of every pair, and drops the pairs below the bound that their sizes
-set. Large blocks are tiled. Only spanning links leave a tile, never all pairs.
+Candidates. Two documents whose n-gram sets differ in at most d members agree
+on at least one of d + 1 hash ranges, so documents meet by their contents of
+such ranges (below a similarity of 0.87 by the first n-grams in hash order, of
+which linked documents share one). How many n-grams fall into each of 64 fixed
+ranges bounds the difference of a pair from below, and drops nearly all chance
+meetings. Documents still connected form a block.
+
+Product. Each block multiplies its sparse document by n-gram incidence matrix
+with its transpose, which accumulates the overlap of every pair, and drops the
+pairs below the bound that their sizes set. Large blocks are tiled. Only
+spanning links leave a tile, never all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,7 +31,10 @@ WORDS = 3
 PERCENT = 90
 TILE = 256
 TILE_NGRAMS = 1 << 20
-_SPREAD = 1.5  # largest by smallest set of one size level
+RANGES = 64
+MEETING = 512
+FILTER_BITS = 1 << 23
+_SPREAD = 1.3  # largest by smallest set of one size level
 _FREQUENT = 48  # n-grams in more documents of a tile are multiplied densely
 
 
@@ -67,20 +76,22 @@ def _sets(texts: list[str | None], words: int) -> list[np.ndarray]:
 
 
 def sketched(text: Column, words: int, percent: int) -> Column:
-    """Set size, a 128-bit digest of the set and its signatures, as one struct."""
-    @F.arrow_udf("struct<n long, h1 long, h2 long, keys array<long>>")
+    """Set size, a 128-bit digest of the set, its counts by hash range and its signatures, as one struct."""
+    @F.arrow_udf("struct<n long, h1 long, h2 long, spread binary, keys array<long>>")
     def sketch(texts: pa.Array) -> pa.Array:
         rows = []
         for block in text_blocks(texts):
             for s in _sets(block, words):
                 keys = signatures(s, percent).view(np.int64)
                 digest = np.array([s.sum(), mix(s ^ np.uint64(len(s))).sum()], np.uint64).view(np.int64)
-                rows.append((len(s), *digest.tolist(), keys))
-        n, h1, h2, keys = zip(*rows) if rows else ((), (), (), ())
+                spread = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=RANGES)
+                rows.append((len(s), *digest.tolist(), np.minimum(spread, 255).astype(np.uint8).tobytes(), keys))
+        n, h1, h2, spreads, keys = zip(*rows) if rows else ((), (), (), (), ())
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *keys]))
         return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(h1, pa.int64()), pa.array(h2, pa.int64()), lists], ["n", "h1", "h2", "keys"])
+            [pa.array(n, pa.int64()), pa.array(h1, pa.int64()), pa.array(h2, pa.int64()),
+             pa.array(spreads, pa.binary()), lists], ["n", "h1", "h2", "spread", "keys"])
 
     return sketch.asNondeterministic()(text)
 
@@ -111,12 +122,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect what the linked pairs of a tile connect."""
-    sizes = np.array(list(map(len, sets)))
-    both = sizes[:, None] + sizes
-    common = overlaps(sets)
-    linked = (100 + percent) * common >= percent * both
+def spanning(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what a matrix of links connects."""
     left, links = np.ones(len(ids), bool), []
     for start in range(len(ids)):
         if left[start]:
@@ -129,6 +136,54 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
     return links
 
 
+def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of a tile are similar enough."""
+    sizes = np.array(list(map(len, sets)))
+    return (100 + percent) * overlaps(sets) >= percent * (sizes[:, None] + sizes)
+
+
+def _may_link(n: np.ndarray, spread: np.ndarray, m: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the difference that the range counts prove is within what the sizes allow."""
+    apart = np.abs(spread.astype(np.int16) - other).sum(-1, dtype=np.int64)
+    return (apart * (100 + percent) <= (100 - percent) * (n + m)) & (
+        100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+
+
+def possible_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Pairs (a, b) that may link, from rows (key, part, node, n, spread) sorted by key and part.
+
+    Small meetings yield their pairs, larger ones spanning pairs only.
+    """
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        node, n = rows["node"].to_numpy(), rows["n"].to_numpy()
+        spread = np.frombuffer(b"".join(rows["spread"]), np.uint8).reshape(-1, RANGES)
+        first = np.flatnonzero(np.append(True, (rows[["key", "part"]].to_numpy()[1:]
+                                                != rows[["key", "part"]].to_numpy()[:-1]).any(1)))
+        sizes = np.diff(np.append(first, len(rows)))
+        run, small = np.repeat(np.arange(len(first)), sizes), np.repeat(sizes <= 8, sizes)
+        out = []
+        for step in range(1, 8):
+            at = np.flatnonzero((run[step:] == run[:-step]) & small[step:])
+            at = at[_may_link(n[at], spread[at], n[at + step], spread[at + step], percent)]
+            out.append(np.column_stack([node[at], node[at + step]]))
+        for start, size in zip(first[sizes > 8].tolist(), sizes[sizes > 8].tolist()):
+            r = slice(start, start + size)
+            near = np.array([_may_link(n[i], spread[i], n[r], spread[r], percent) for i in range(start, start + size)])
+            out.append(np.array(spanning(node[r], near), np.int64).reshape(-1, 2))
+        return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
+
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if len(held):
+            last = (held["key"] == held["key"].iloc[-1]) & (held["part"] == held["part"].iloc[-1])
+            if not last.all():
+                yield linked(held[~last])
+            held = held[last]
+    if held is not None and len(held):
+        yield linked(held)
+
+
 def tiled(members: DataFrame, percent: int) -> DataFrame:
     """Add ``tiles`` to (node, block, n): every pair of a block that may link shares one.
 
@@ -155,6 +210,29 @@ def tiled(members: DataFrame, percent: int) -> DataFrame:
             .select("node", "block", "tiles"))
 
 
+def id_filter(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that passes all ``ids`` (column node) and few others, from one megabyte of hash bits.
+
+    It keeps most texts out of a shuffle; the join behind it decides.
+    """
+    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("nr")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
+    bits = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
+    for nr, part in parts.collect():
+        bits[nr] = np.frombuffer(part, np.uint8)
+
+    @F.arrow_udf("boolean")
+    def wanted(bucket: pa.Array, position: pa.Array) -> pa.Array:
+        at = position.to_numpy()
+        return pa.array((bits[bucket.to_numpy(), at >> 3] >> (at & 7)).astype(np.uint8) & 1 == 1)
+
+    def test(column: Column) -> Column:
+        slot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+        return wanted(F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot))
+
+    return test
+
+
 def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Classes of documents linked by similar n-gram sets.
 
@@ -169,14 +247,21 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
                 .select("doc_id", "s.*").checkpoint())
     # Equal sets are one node, named by its smallest document.
     nodes = (sketches.filter("n > 0 and doc_id is not null").groupBy("n", "h1", "h2")
-             .agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("n", "h1", "h2", "first.*")
+             .agg(F.min(F.struct("doc_id", "spread", "keys")).alias("first")).select("n", "h1", "h2", "first.*")
              .withColumnRenamed("doc_id", "node"))
     keys = nodes.select("node", F.explode("keys").alias("key"))
-    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).filter("head < last")
-    near = keys.join(heads.select("key", "head"), "key").filter("node != head")
-    groups = components(near.select(F.col("head").alias("a"), F.col("node").alias("b")))
+    shared = (keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("met"))
+              .filter("low < high").select("key", F.ceil(F.col("met") / MEETING).cast("int").alias("pieces")))
+    # A large meeting is cut by a hash of the node into pieces that meet pairwise.
+    piece = F.pmod(F.xxhash64("node"), "pieces").cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda j: F.least("piece", j) * 65536 + F.greatest("piece", j))
+    met = (keys.join(shared, "key").withColumn("piece", piece).select("key", "node", F.explode(others).alias("part"))
+           .join(nodes.select("node", "n", "spread"), "node")
+           .repartition("key", "part").sortWithinPartitions("key", "part").select("key", "part", "node", "n", "spread"))
+    groups = components(met.mapInPandas(lambda rows: possible_links(rows, percent), "a long, b long"))
     sizes = nodes.groupBy("node").agg(F.max("n").alias("n"))
-    members = tiled(groups.withColumnRenamed("component", "block").join(sizes, "node"), percent)
+    members = tiled(groups.withColumnRenamed("component", "block").join(sizes, "node"), percent).checkpoint()
+    wanted = id_filter(members.select("node"))
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
@@ -184,14 +269,14 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 
     def multiply(tile: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in tile["grams"]]
-        return pd.DataFrame(spanning_links(tile["node"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
+        return pd.DataFrame(spanning(tile["node"].to_numpy(), linked_pairs(sets, percent)), columns=["a", "b"], dtype="int64")
 
-    links = (docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
+    links = (docs.select(F.col("doc_id").alias("node"), "text").filter(wanted(F.col("doc_id"))).join(members, "node")
              .withColumn("grams", packed.asNondeterministic()("text"))
              .filter("octet_length(grams) > 0")
              .select("node", "block", "grams", F.explode("tiles").alias("tile"))
              .groupBy("block", "tile").applyInPandas(multiply, "a long, b long"))
-    placed = (sketches.drop("keys").join(nodes.select("n", "h1", "h2", "node"), ["n", "h1", "h2"], "left")
+    placed = (sketches.drop("keys", "spread").join(nodes.select("n", "h1", "h2", "node"), ["n", "h1", "h2"], "left")
               .select("doc_id", "n", F.coalesce("node", "doc_id").alias("node")))
     # Different texts under one doc_id belong together.
     texts = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
