@@ -28,7 +28,7 @@ from capstan.llm.words import text_blocks
 
 WORD_END = "</w>"
 NEVER = np.iinfo(np.int64).max
-CACHE_CHARACTERS = 20_000_000
+CACHE_CHARACTERS = 8_000_000
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Characters whose classes may differ between Unicode versions: the tokenizer itself handles their texts.
@@ -242,7 +242,9 @@ def decoded(ids: Column, path: str | None = None) -> Column:
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
         bpe = word_bpe(path)
-        return pa.array([None if not p.is_valid else bpe.decode(p.as_buffer()) for p in packed], pa.string())
+        parts = [pa.array([bpe.decode(p.as_buffer()) if p.is_valid else None for p in packed.slice(i, 500)], pa.string())
+                 for i in range(0, len(packed), 500)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode.asNondeterministic()(ids)
 
