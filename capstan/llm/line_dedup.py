@@ -79,7 +79,7 @@ def repeated_lines(keys: DataFrame) -> DataFrame:
 
 def pack(dropped: list[int]) -> bytes:
     """Compressed bitmap up to the last dropped line: 1 keeps a line; all later lines stay."""
-    keep = np.ones(max(dropped) + 1, bool)
+    keep = np.ones(8 * (max(dropped) // 8 + 1), bool)  # whole bytes, so that no padding drops lines
     keep[dropped] = False
     return zlib.compress(np.packbits(keep).tobytes())
 

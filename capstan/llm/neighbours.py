@@ -118,7 +118,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, read:
     total, longest = points.agg(
         F.count("*"), F.max(F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + double(x) * double(x)))"))).first()
     sample = [r[0] for r in points.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE_ROWS).collect()]
-    forest = fit_forest(np.array(sample, float).reshape(len(sample), -1), longest or 1.0, total // LEAF_ROWS)
+    forest = fit_forest(np.array(sample, float).reshape(len(sample), len(sample[0]) if sample else 0), longest or 1.0, total // LEAF_ROWS)
     pieces = -(-total // ((forest.cuts.shape[1] + 1) * 2 * LEAF_ROWS)) or 1
 
     @F.arrow_udf("array<long>")

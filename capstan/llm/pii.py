@@ -30,6 +30,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^ \t-\r]+")
 _DIGIT = re.compile("[0-9]")
+_MARKS = "#$%&*,;:!?."
 _TAG = re.compile(r"\[(\w+)\|([^\]]+)\]")
 _SHAPES = [(re.compile("[0-9]"), "9"), (re.compile("[^\\W\\d_]+"), "a")]
 
@@ -91,7 +92,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def shape(word: str) -> str:
-    """Digits as 9, runs of letters as a; long words of both are one shape."""
+    """Digits as 9, runs of letters as a, without outer marks; long words of both are one shape."""
+    word = word.strip(_MARKS)
     for pattern, sign in _SHAPES:
         word = pattern.sub(sign, word)
     return word if len(word) <= 16 else f"long{word[:1]}{'a' in word}{'9' in word}"
@@ -101,7 +103,7 @@ def word_features(words: list[str]) -> list[list[str]]:
     """Binary features of each word of a line: its shape, size and neighbours."""
     shapes = ["", "", *map(shape, words), ""]
     lower = ["", "", *(w.lower().strip("\"'.,;:!?") if len(w) < 20 else "" for w in words)]
-    return [["bias", f"s={shapes[i]}", f"n={min(len(w) // 4, 8)}", f"p={shapes[i - 1]}", f"f={shapes[i + 1]}",
+    return [[f"d={bool(_DIGIT.search(w))}", f"s={shapes[i]}", f"n={min(len(w) // 4, 8)}", f"p={shapes[i - 1]}", f"f={shapes[i + 1]}",
              f"w={lower[i]}", f"pw={lower[i - 1]}", f"ppw={lower[i - 2]}"] for i, w in enumerate(words, 2)]
 
 
@@ -144,8 +146,8 @@ def model_spans(texts: list[str], model: Chain) -> list[list[Span]]:
                     until += 1
                 start, end = words[at].start(), words[until - 1].end()
                 span = texts[i][start:end]
-                start += len(span) - len(span.lstrip("\"'#$%&*,;:!?."))
-                end -= len(span) - len(span.rstrip("\"'#$%&*,;:!?."))
+                start += len(span) - len(span.lstrip("\"'" + _MARKS))
+                end -= len(span) - len(span.rstrip("\"'" + _MARKS))
                 if start < end:
                     found[i].append((start, KINDS.index(model.labels[label]), end))
             at = until
