@@ -28,7 +28,7 @@ from capstan.llm.words import text_blocks
 
 WORD_END = "</w>"
 NEVER = np.iinfo(np.int64).max
-CACHE_CHARACTERS = 8_000_000
+CACHE_CHARACTERS = 5_000_000
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Characters whose classes may differ between Unicode versions: the tokenizer itself handles their texts.

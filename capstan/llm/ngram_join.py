@@ -2,8 +2,9 @@
 
 Candidates. Two documents whose n-gram sets differ in at most d members agree
 on at least one of d + 1 hash ranges, so documents meet by their contents of
-such ranges (below a similarity of 0.87 by the first n-grams in hash order, of
-which linked documents share one). How many n-grams fall into each of 64 fixed
+such ranges. Below a similarity of 0.87 they meet by their first n-grams in a
+fixed order instead, of which linked documents share one; n-grams that are
+common in a bounded sample come last in it. How many n-grams fall into each of 64 fixed
 ranges bounds the difference of a pair from below, and drops nearly all chance
 meetings. Documents still connected form a block.
 
@@ -32,6 +33,7 @@ PERCENT = 90
 TILE = 256
 TILE_NGRAMS = 1 << 20
 RANGES = 64
+SAMPLE_ROWS = 4000
 MEETING = 512
 FILTER_BITS = 1 << 23
 _SPREAD = 1.3  # largest by smallest set of one size level
@@ -47,13 +49,14 @@ def _levels(size: int, percent: int) -> list[tuple[int, int]]:
     return own + ([(level - 1, low - 1)] if level and percent * size <= 100 * (low - 1) else [])
 
 
-def signatures(members: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of one sorted set such that two linked sets share at least one."""
+def signatures(members: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """Keys of one sorted set such that two linked sets share at least one, rarely one of the ``common``."""
     size = len(members)
     if not size:
         return members
     if percent < 87:
-        first = members[:size - -(-percent * size // 100) + 1]
+        last = np.isin(members, common)
+        first = np.concatenate([members[~last], members[last]])[:size - -(-percent * size // 100) + 1]
         return np.concatenate([mix(first + np.uint64(level)) for level, _ in _levels(size, percent)])
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members))])
     keys = []
@@ -75,14 +78,31 @@ def _sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     return found
 
 
-def sketched(text: Column, words: int, percent: int) -> Column:
+def packed_sets(text: Column, words: int) -> Column:
+    """The n-gram set of each text as packed 64-bit hashes."""
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([s.tobytes() for block in text_blocks(texts) for s in _sets(block, words)], pa.binary())
+
+    return packed.asNondeterministic()(text)
+
+
+def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
+    """Sorted n-grams that several documents hold, in a sample of SAMPLE_ROWS."""
+    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS)
+    sets = {r[0] for r in sample.select(packed_sets(F.col("text"), words)).collect()}
+    found, count = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_counts=True)
+    return found[count > 1]
+
+
+def sketched(text: Column, words: int, percent: int, common: np.ndarray) -> Column:
     """Set size, a 128-bit digest of the set, its counts by hash range and its signatures, as one struct."""
     @F.arrow_udf("struct<n long, h1 long, h2 long, spread binary, keys array<long>>")
     def sketch(texts: pa.Array) -> pa.Array:
         rows = []
         for block in text_blocks(texts):
             for s in _sets(block, words):
-                keys = signatures(s, percent).view(np.int64)
+                keys = signatures(s, percent, common).view(np.int64)
                 digest = np.array([s.sum(), mix(s ^ np.uint64(len(s))).sum()], np.uint64).view(np.int64)
                 spread = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=RANGES)
                 rows.append((len(s), *digest.tolist(), np.minimum(spread, 255).astype(np.uint8).tobytes(), keys))
@@ -243,7 +263,8 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     Rows that share a doc_id count as one document.
     """
     checkpoint_root(docs.sparkSession)
-    sketches = (docs.select("doc_id", sketched(F.col("text"), words, percent).alias("s"))
+    common = common_ngrams(docs, words) if percent < 87 else np.zeros(0, np.uint64)
+    sketches = (docs.select("doc_id", sketched(F.col("text"), words, percent, common).alias("s"))
                 .select("doc_id", "s.*").checkpoint())
     # Equal sets are one node, named by its smallest document.
     nodes = (sketches.filter("n > 0 and doc_id is not null").groupBy("n", "h1", "h2")
@@ -263,16 +284,12 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     members = tiled(groups.withColumnRenamed("component", "block").join(sizes, "node"), percent).checkpoint()
     wanted = id_filter(members.select("node"))
 
-    @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for block in text_blocks(texts) for s in _sets(block, words)], pa.binary())
-
     def multiply(tile: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in tile["grams"]]
         return pd.DataFrame(spanning(tile["node"].to_numpy(), linked_pairs(sets, percent)), columns=["a", "b"], dtype="int64")
 
     links = (docs.select(F.col("doc_id").alias("node"), "text").filter(wanted(F.col("doc_id"))).join(members, "node")
-             .withColumn("grams", packed.asNondeterministic()("text"))
+             .withColumn("grams", packed_sets(F.col("text"), words))
              .filter("octet_length(grams) > 0")
              .select("node", "block", "grams", F.explode("tiles").alias("tile"))
              .groupBy("block", "tile").applyInPandas(multiply, "a long, b long"))
