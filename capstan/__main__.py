@@ -4,7 +4,8 @@
 
 ``<job>`` is any job of ``capstan.plans.capacity``, ``capstan.plans.propensity``,
 ``capstan.plans.series`` or ``capstan.streaming.jobs``. With ``--out`` the
-result is written there as Parquet; otherwise its first rows are shown.
+result is written there as Parquet, or a job that keeps tables of its own keeps
+them there; otherwise its first rows are shown.
 """
 
 from __future__ import annotations
@@ -41,12 +42,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master (default: the environment's)")
     args = parser.parse_args(argv)
     fn = find_job(args.job)
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     kwargs = {}
     if args.as_of:
         kwargs["as_of"] = datetime.fromisoformat(args.as_of)
+    keeps = args.out and "out" in inspect.signature(fn).parameters
+    if keeps:
+        kwargs["out"] = args.out
     result = fn(spark, args.tables, **kwargs)
-    if args.out:
+    if args.out and not keeps:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)

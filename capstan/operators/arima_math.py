@@ -166,7 +166,10 @@ class ExactAR:
         try:
             prof = self.profile(phi, rows)
         except np.linalg.LinAlgError:
-            return np.full(u.shape[0], np.inf)
+            if len(u) == 1:
+                return np.array([np.inf])
+            # One problem without a solution must not fail the others of its batch.
+            return np.concatenate([self.objective(u[i:i + 1], rows[i:i + 1]) for i in range(len(u))])
         f = 0.5 * self.n[rows] * np.log(prof["s"] / self.n[rows]) + 0.5 * prof["logdet"]
         return np.where(np.isfinite(f), f, np.inf)
 
@@ -323,7 +326,9 @@ def fit_exact_ar(series: list[np.ndarray], p: int = 5, d: int = 1,
     diffs = [np.diff(np.asarray(s, dtype=float), n=d) for s in series]
     n_obs = np.array([len(x) for x in diffs])
     ok = n_obs >= min_obs
-    ok &= np.array([bool(len(x)) and float(np.ptp(x)) > 0 for x in diffs])
+    # Differences that vary only by the rounding of the values are constant.
+    ok &= np.array([bool(len(x)) and float(np.ptp(x)) > 1e-12 * float(np.abs(s).max())
+                    for x, s in zip(diffs, series)])
     out = {"n_obs": n_obs, "mu": np.full(b, np.nan), "phi": np.full((b, p), np.nan),
            "sigma2": np.full(b, np.nan), "loglik": np.full(b, np.nan), "ok": ok.copy()}
     idx = np.flatnonzero(ok)

@@ -103,9 +103,9 @@ def candidate_rollup(candidates: DataFrame, workflows: DataFrame,
 
 def workflow_codes(listings: DataFrame, workflows: DataFrame) -> DataFrame:
     """Distinct stored codes of every open listing; no workflows gives one NULL code."""
-    distinct = workflows.select("listing_id", "code").distinct()
-    return (listings.where(F.col("is_active") == F.lit(True)).select("listing_id")
-            .join(distinct, "listing_id", "left"))
+    active = listings.where(F.col("is_active") == F.lit(True)).select("listing_id")
+    codes = workflows.select("listing_id", "code").join(active, "listing_id", "left_semi").distinct()
+    return active.join(codes, "listing_id", "left")
 
 
 def align_features(df: DataFrame, columns: list[str], keep: list[str] = ("listing_id",)) -> DataFrame:

@@ -65,22 +65,18 @@ def predict(model: PipelineModel, df: DataFrame, features: list[str], out: str)
 
 
 def fit_boosted(train: DataFrame, features: list[str], label: str, key: str, seed: int = 0,
-                rounds: int = 100, max_depth: int = 5, step: float = 0.3,
-                validation_fraction: float = 0.2, tolerance: float = 0.01,
-                partitions: int = 8) -> PipelineModel:
-    """Gradient-boosted tree classifier for a 0/1 label, with early stopping.
-
-    A hashed ``validation_fraction`` of the training keys is kept aside; boosting
-    stops once a round improves the validation loss by less than
-    ``tolerance`` (relative), or after ``rounds`` rounds.
+                rounds: int = 30, max_depth: int = 3, step: float = 0.1,
+                partition_rows: int = 50_000) -> PipelineModel:
+    """Gradient-boosted tree classifier for a 0/1 label: ``rounds`` trees, each fitted on every row.
+
+    Rows are sorted into one hash partition per ``partition_rows``, so a seed
+    gives the same model on any cluster and training grows with the data.
     """
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=rounds, maxDepth=max_depth,
-                        stepSize=step, seed=seed, maxBins=64, validationIndicatorCol="_is_validation",
-                        validationTol=tolerance)
+                        stepSize=step, seed=seed, maxBins=64)
     rows = train.select(key, *features, F.col(label).cast("double").alias(label))
-    rows = random_split(rows, key, validation_fraction, seed + 7, out="_is_validation")
-    return Pipeline(stages=[assembler, gbt]).fit(_stable(rows, key, partitions))
+    return Pipeline(stages=[assembler, gbt]).fit(_stable(rows, key, 1 + rows.count() // partition_rows))
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:

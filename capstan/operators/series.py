@@ -100,7 +100,8 @@ def autocorrelation(series: DataFrame) -> DataFrame:
     n = F.size("x")
     mean = F.aggregate("x", F.lit(0.0), lambda a, v: a + v) / n
     arr = arr.withColumn("n", n).withColumn("c", F.transform("x", lambda v: v - mean))
-    denom = F.aggregate("c", F.lit(0.0), lambda a, v: a + v * v)
+    # A constant series has no correlation, whatever rounding leaves of its deviations.
+    denom = F.when(F.array_min("x") < F.array_max("x"), F.aggregate("c", F.lit(0.0), lambda a, v: a + v * v))
 
     def lagged(h: Column) -> Column:
         prods = F.zip_with(F.slice("c", 1, F.col("n") - h), F.slice("c", h + 1, F.col("n") - h),
@@ -486,7 +487,7 @@ def term_summary(fit: DataFrame, p: int = P) -> DataFrame:
     polynomial each (real part, imaginary part, modulus), sorted by modulus.
     """
     ok = fit.where(F.col("status") == "ok")
-    s2 = F.col("sse") / (F.col("n_obs") - (p + 1))
+    s2 = F.try_divide(F.col("sse"), F.greatest(F.col("n_obs") - (p + 1), F.lit(0)))
     rows = ok.select(KEY, F.concat(F.array("intercept"), F.col("phi")).alias("coef"),
                      F.transform("_inv_diag", lambda v: F.sqrt(v * s2)).alias("se"), "phi")
     return _terms(rows, "const", "cls", p)

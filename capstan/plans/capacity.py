@@ -79,6 +79,12 @@ class CapacityHistory:
         self._cached.append(df.persist())
         return df
 
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
     def release(self) -> None:
         """Drop the cached rollups once nothing lazy depends on them any more."""
         for df in self._cached:
@@ -380,14 +386,14 @@ def daily_volume_allocation_exact(spark: SparkSession, tables: str,
 
 def call_forecast_baseline(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Horizon-day calls from a weekday call-to-volume ratio, with bands."""
-    h = CapacityHistory(spark, tables, as_of, materialize=True)
+    h = CapacityHistory(spark, tables, as_of)
     days = h.baseline_calls(h.baseline_allocation("linear"))
     return days.select("date", "weekday", "daily_volume", "calls", "calls_lower", "calls_upper")
 
 
 def staffing_baseline(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Horizon-day decisions from a weekday ratio and the headcount they need."""
-    h = CapacityHistory(spark, tables, as_of, materialize=True)
+    h = CapacityHistory(spark, tables, as_of)
     days = h.with_staffing(h.baseline_decisions(h.baseline_allocation("linear")))
     return days.select("date", "decisions", "productivity", "daily_staff", "week",
                        "weekly_decisions", "days_in_week", "weekly_staff", "is_partial_week")
@@ -395,7 +401,7 @@ def staffing_baseline(spark: SparkSession, tables: str, as_of: datetime = RUN_AS
 
 def capacity_plan_baseline(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """The 22-column capacity plan with stand-in predictors; every value is exact."""
-    h = CapacityHistory(spark, tables, as_of, materialize=True)
+    h = CapacityHistory(spark, tables, as_of)
     days = h.with_staffing(h.baseline_decisions(h.baseline_calls(h.baseline_allocation("linear"))))
     batch = ru.current_batch(h.table("plan_forecasts")).scalar()
     return _plan_columns(days, batch, date_lit(as_of))
@@ -405,49 +411,49 @@ def capacity_plan_baseline(spark: SparkSession, tables: str, as_of: datetime = R
 
 def share_model_forecast(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Forest-predicted share of month volume for each horizon day."""
-    h = CapacityHistory(spark, tables, as_of, materialize=True)
-    model, _ = h.share_forest()
-    days = ml.predict(model, h.horizon_inputs(h.calendar), SHARE_FEATURES, "predicted_share")
-    return days.select("date", "predicted_share")
+    with CapacityHistory(spark, tables, as_of, materialize=True) as h:
+        model, _ = h.share_forest()
+        days = ml.predict(model, h.horizon_inputs(h.calendar), SHARE_FEATURES, "predicted_share")
+        return days.select("date", "predicted_share")
 
 
 def call_model_forecast(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Forest-predicted answered calls per horizon day, fed the stand-in daily volume."""
-    h = CapacityHistory(spark, tables, as_of, materialize=True)
-    model, _ = h.call_forest()
-    days = h.horizon_inputs(h.baseline_allocation("linear")).withColumn("volume", F.col("daily_volume"))
-    return ml.predict(model, days, CALL_FEATURES, "predicted_calls").select("date", "predicted_calls")
+    with CapacityHistory(spark, tables, as_of, materialize=True) as h:
+        model, _ = h.call_forest()
+        days = h.horizon_inputs(h.baseline_allocation("linear")).withColumn("volume", F.col("daily_volume"))
+        return ml.predict(model, days, CALL_FEATURES, "predicted_calls").select("date", "predicted_calls")
 
 
 def decision_model_forecast(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Forest-predicted decisions per horizon day, fed the stand-in manual volume."""
-    h = CapacityHistory(spark, tables, as_of, materialize=True)
-    model, _ = h.decision_forest()
-    days = h.horizon_inputs(h.baseline_allocation("linear"))
-    return ml.predict(model, days, DECISION_FEATURES, "predicted_decisions").select(
-        "date", "predicted_decisions")
+    with CapacityHistory(spark, tables, as_of, materialize=True) as h:
+        model, _ = h.decision_forest()
+        days = h.horizon_inputs(h.baseline_allocation("linear"))
+        return ml.predict(model, days, DECISION_FEATURES, "predicted_decisions").select(
+            "date", "predicted_decisions")
 
 
 def forest_holdout_r2(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Holdout R-squared of the share, call and decision forests."""
-    h = CapacityHistory(spark, tables, as_of, materialize=True)
-    share, calls, decisions = h.forests()
-    rows = []
-    for name, (model, data), features, label in [
-        ("share", share, SHARE_FEATURES, "daily_share"),
-        ("calls", calls, CALL_FEATURES, "calls"),
-        ("decisions", decisions, DECISION_FEATURES, "decisions"),
-    ]:
-        scored = ml.predict(model, data.where(F.col("is_test")), features, "predicted")
-        test = scored.agg(F.count(F.lit(1)).alias("test_rows"),
-                          ml.r_squared(label, "predicted").alias("r2"))
-        train = data.where(~F.col("is_test")).agg(F.count(F.lit(1)).alias("train_rows"))
-        rows.append(test.select(F.lit(name).alias("model"), train.scalar().alias("train_rows"),
-                                "test_rows", "r2"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    with CapacityHistory(spark, tables, as_of, materialize=True) as h:
+        share, calls, decisions = h.forests()
+        rows = []
+        for name, (model, data), features, label in [
+            ("share", share, SHARE_FEATURES, "daily_share"),
+            ("calls", calls, CALL_FEATURES, "calls"),
+            ("decisions", decisions, DECISION_FEATURES, "decisions"),
+        ]:
+            scored = ml.predict(model, data.where(F.col("is_test")), features, "predicted")
+            test = scored.agg(F.count(F.lit(1)).alias("test_rows"),
+                              ml.r_squared(label, "predicted").alias("r2"))
+            train = data.where(~F.col("is_test")).agg(F.count(F.lit(1)).alias("train_rows"))
+            rows.append(test.select(F.lit(name).alias("model"), train.scalar().alias("train_rows"),
+                                    "test_rows", "r2"))
+        out = rows[0]
+        for r in rows[1:]:
+            out = out.unionByName(r)
+        return out
 
 
 # Gate and publication.
@@ -477,10 +483,15 @@ def publication_log(spark: SparkSession, tables: str, log_path: str) -> DataFram
     return log
 
 
-def capacity_batch_gate(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    """Whether the current plan batch still needs a daily forecast published."""
-    return batch_gate(read_table(spark, tables, "plan_forecasts"),
-                      read_table(spark, tables, "forecast_publications"))
+def capacity_batch_gate(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF,
+                        out: str | None = None) -> DataFrame:
+    """Whether the current plan batch still needs a daily forecast published.
+
+    ``out`` is the folder that ``capacity_plan_publish`` writes to; its log counts too.
+    """
+    log = (publication_log(spark, tables, f"{out}/forecast_publications") if out
+           else read_table(spark, tables, "forecast_publications"))
+    return batch_gate(read_table(spark, tables, "plan_forecasts"), log)
 
 
 def publish_capacity_plan(spark: SparkSession, history: CapacityHistory, publications: DataFrame,
@@ -511,10 +522,7 @@ def capacity_plan_publish(spark: SparkSession, tables: str, as_of: datetime = RU
                           out: str | None = None) -> DataFrame:
     """Publish the forest capacity plan for the current batch unless it is published already."""
     out = out or workspace(spark, "capacity_plan_publish")
-    history = CapacityHistory(spark, tables, as_of, materialize=True)
-    log_path = f"{out}/forecast_publications"
-    try:
+    with CapacityHistory(spark, tables, as_of, materialize=True) as history:
+        log_path = f"{out}/forecast_publications"
         return publish_capacity_plan(spark, history, publication_log(spark, tables, log_path),
                                      f"{out}/daily_forecast", log_path)
-    finally:
-        history.release()

@@ -23,9 +23,6 @@ from capstan.sources.tables import read_table
 FEATURES = [*ATTRIBUTES, *[code_column(c) for c in WORKFLOW_CODES]]
 HOLDOUT = 0.33
 SPLIT_SEED = 69
-# Training rows are hash-partitioned into this many sorted partitions whatever
-# the cluster's settings, so a seed gives the same model everywhere.
-TRAINING_PARTITIONS = 32
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("model_id", T.LongType()), T.StructField("forecast_id", T.LongType()),
@@ -61,6 +58,12 @@ class PropensityInputs:
         self._cached.append(df.persist())
         return df
 
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
     def release(self) -> None:
         """Drop the cached frames once nothing lazy depends on them any more."""
         for df in self._cached:
@@ -91,8 +94,7 @@ class PropensityInputs:
         return fe.candidate_rollup(candidates, self.table("listing_workflows"))
 
     def fit(self, labelled: DataFrame):
-        return ml.fit_boosted(labelled.where(~F.col("is_test")), FEATURES, "label", "listing_id",
-                              partitions=TRAINING_PARTITIONS)
+        return ml.fit_boosted(labelled.where(~F.col("is_test")), FEATURES, "label", "listing_id")
 
 
 def with_gain(df: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def eligible_candidates(spark: SparkSession, tables: str, as_of: datetime = RUN_
 
 def candidate_feature_rollup(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Scoring features of the eligible listings."""
-    inputs = PropensityInputs(spark, tables, as_of, materialize=True)
+    inputs = PropensityInputs(spark, tables, as_of)
     return inputs.candidate_features(inputs.candidates())
 
 
@@ -175,21 +177,21 @@ def score(inputs: PropensityInputs):
 
 def propensity_scores(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Probability of origination for each eligible listing."""
-    scored, _, _ = score(PropensityInputs(spark, tables, as_of, materialize=True))
-    return scored.select("listing_id", "probability")
+    with PropensityInputs(spark, tables, as_of, materialize=True) as inputs:
+        return score(inputs)[0].select("listing_id", "probability")
 
 
 def propensity_holdout_accuracy(spark: SparkSession, tables: str,
                                 as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Holdout accuracy of the origination classifier."""
-    inputs = PropensityInputs(spark, tables, as_of, materialize=True)
-    labelled = inputs.labelled(inputs.training())
-    model = inputs.fit(labelled)
-    test = ml.positive_probability(model, labelled.where(F.col("is_test")))
-    test = test.withColumn("predicted", (F.col("probability") >= 0.5).cast("double"))
-    train_rows = labelled.where(~F.col("is_test")).agg(F.count(F.lit(1))).scalar()
-    return test.agg(train_rows.alias("train_rows"), F.count(F.lit(1)).alias("test_rows"),
-                    ml.accuracy("label", "predicted").alias("accuracy"))
+    with PropensityInputs(spark, tables, as_of, materialize=True) as inputs:
+        labelled = inputs.labelled(inputs.training())
+        model = inputs.fit(labelled)
+        test = ml.positive_probability(model, labelled.where(F.col("is_test")))
+        test = test.withColumn("predicted", (F.col("probability") >= 0.5).cast("double"))
+        train_rows = labelled.where(~F.col("is_test")).agg(F.count(F.lit(1))).scalar()
+        return test.agg(train_rows.alias("train_rows"), F.count(F.lit(1)).alias("test_rows"),
+                        ml.accuracy("label", "predicted").alias("accuracy"))
 
 
 def rating_rate_probability(training: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -204,10 +206,10 @@ def rating_rate_probability(training: DataFrame, candidates: DataFrame) -> DataF
 def propensity_ranking_baseline(spark: SparkSession, tables: str,
                                 as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Eligible listings ranked by expected gain under the rating stand-in probability."""
-    inputs = PropensityInputs(spark, tables, as_of, materialize=True)
-    feats = inputs.candidate_features(inputs.candidates())
-    scored = with_gain(rating_rate_probability(inputs.training(), feats))
-    return ranked(scored).select("position", "listing_id", "expected_gain", "probability", "amount")
+    with PropensityInputs(spark, tables, as_of, materialize=True) as inputs:
+        feats = inputs.candidate_features(inputs.candidates())
+        scored = with_gain(rating_rate_probability(inputs.training(), feats))
+        return ranked(scored).select("position", "listing_id", "expected_gain", "probability", "amount")
 
 
 def model_record(spark: SparkSession, registry: DataFrame, training_rows: DataFrame,
@@ -270,9 +272,10 @@ def model_registry_append(spark: SparkSession, tables: str, as_of: datetime = RU
     return register_model(spark, inputs, registry_view(spark, tables, path), path)
 
 
-def latest_model_id(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    """Most recent model record of each forecast."""
-    reg = read_table(spark, tables, "model_registry")
+def latest_model_id(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF,
+                    out: str | None = None) -> DataFrame:
+    """Most recent model record of each forecast, with those that jobs registered under ``out``."""
+    reg = registry_view(spark, tables, f"{out}/model_registry") if out else read_table(spark, tables, "model_registry")
     return (reg.groupBy("forecast_id")
             .agg(F.max_by(F.struct("model_id", "created_date", "model_type"), "model_id").alias("r"))
             .select("forecast_id", "r.model_id", "r.created_date", "r.model_type"))
@@ -297,9 +300,6 @@ def propensity_ranking_publish(spark: SparkSession, tables: str, as_of: datetime
     """Publish the ranked call list and its model record."""
     out = out or workspace(spark, "propensity_ranking_publish")
     registry_path = f"{out}/model_registry"
-    inputs = PropensityInputs(spark, tables, as_of, materialize=True)
-    try:
+    with PropensityInputs(spark, tables, as_of, materialize=True) as inputs:
         return publish_ranking(spark, inputs, registry_view(spark, tables, registry_path),
                                registry_path, f"{out}/ranking")
-    finally:
-        inputs.release()

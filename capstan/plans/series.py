@@ -36,6 +36,12 @@ class SeriesInputs:
             self._cached.append(df.persist())
         return df
 
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
     def release(self) -> None:
         """Drop the cached frames once nothing lazy depends on them any more."""
         for df in self._cached:
@@ -111,7 +117,7 @@ def arima_term_summary(spark: SparkSession, tables: str, as_of: datetime = RUN_A
 
     One row per series, method ('cls' or 'mle') and term.
     """
-    inputs = SeriesInputs(spark, tables, materialize=True)
+    inputs = SeriesInputs(spark, tables)
     return so.term_summary(inputs.cls).unionByName(so.term_summary_mle(so.fit_mle(inputs.series)))
 
 
@@ -178,17 +184,15 @@ def series_report_cls(spark: SparkSession, tables: str, as_of: datetime = RUN_AS
                       out: str | None = None) -> DataFrame:
     """Write and return the least-squares series report."""
     target = (out or workspace(spark, "series_report_cls")) + "/report"
-    inputs = SeriesInputs(spark, tables, materialize=True)
-    replace_table(report_cls(inputs), target)
-    inputs.release()
-    return spark.read.parquet(target)
+    with SeriesInputs(spark, tables, materialize=True) as inputs:
+        replace_table(report_cls(inputs), target)
+        return spark.read.parquet(target)
 
 
 def series_report_mle(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF,
                       out: str | None = None) -> DataFrame:
     """Write and return the exact-likelihood series report."""
     target = (out or workspace(spark, "series_report_mle")) + "/report"
-    inputs = SeriesInputs(spark, tables, materialize=True)
-    replace_table(report_mle(inputs), target)
-    inputs.release()
-    return spark.read.parquet(target)
+    with SeriesInputs(spark, tables, materialize=True) as inputs:
+        replace_table(report_mle(inputs), target)
+        return spark.read.parquet(target)

@@ -12,13 +12,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "capstan",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Return a session with the settings the jobs assume (UTC, AQE, no UI)."""
+def build_session(master: str | None = None, app_name: str = "capstan",
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Return a session with the settings the jobs assume (UTC, AQE, no UI).
+
+    Without ``master`` or ``shuffle_partitions`` the environment's stay, such
+    as those given to spark-submit.
+    """
+    if master:
+        conf["spark.master"] = master
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     builder = (
-        SparkSession.builder.master(master)
+        SparkSession.builder
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

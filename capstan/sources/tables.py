@@ -30,8 +30,8 @@ def read_source(spark: SparkSession, source: str, query: str | None = None,
         return spark.table(source)
     if fmt == "jdbc":
         reader = spark.read.format("jdbc").option("url", source)
-        if query is not None:
-            reader = reader.option("query", query)
+        if query is not None:  # as a table, which Spark can split; the query option cannot be
+            reader = reader.option("dbtable", f"({query}) q")
         return reader.options(**options).load()
     return spark.read.format(fmt).options(**options).load(source)
 

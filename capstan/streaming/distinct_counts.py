@@ -90,12 +90,15 @@ def make_batch_writer(spark: SparkSession, spec: DistinctCounts, out: str):
                .withColumn("month", _month(spec.date_col))
                .withColumn("batch", F.lit(batch_id).cast("long")))
         overwrite_partitions(inc, inc_path, ["month", "batch"])
-        mine = spark.read.parquet(inc_path).where(F.col("batch") == F.lit(batch_id))
+        stored = spark.read.schema(inc.schema)  # a batch without matching rows leaves no file to infer it from
+        if not path_exists(spark, inc_path):
+            return
+        mine = stored.parquet(inc_path).where(F.col("batch") == F.lit(batch_id))
         touched = mine.select(*spec.group_cols).distinct().checkpoint()
         months = [r[0] for r in touched.select(_month(spec.date_col)).distinct().collect()]
         if not months:
             return
-        totals = (spark.read.parquet(inc_path).where(F.col("month").isin(months))
+        totals = (stored.parquet(inc_path).where(F.col("month").isin(months))
                   .join(touched, spec.group_cols, "left_semi")
                   .groupBy(*spec.group_cols)
                   .agg(*[F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("n"))), F.lit(0))
