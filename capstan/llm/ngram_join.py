@@ -55,7 +55,7 @@ def signatures(members: np.ndarray, percent: int, common: np.ndarray) -> np.ndar
     if not size:
         return members
     if percent < 87:
-        last = np.isin(members, common)
+        last = common[np.searchsorted(common, members)] == members
         first = np.concatenate([members[~last], members[last]])[:size - -(-percent * size // 100) + 1]
         return np.concatenate([mix(first + np.uint64(level)) for level, _ in _levels(size, percent)])
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members))])
@@ -88,11 +88,11 @@ def packed_sets(text: Column, words: int) -> Column:
 
 
 def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
-    """Sorted n-grams that several documents hold, in a sample of SAMPLE_ROWS."""
+    """Sorted n-grams that several documents hold, in a sample of SAMPLE_ROWS; the largest hash ends them."""
     sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS)
     sets = {r[0] for r in sample.select(packed_sets(F.col("text"), words)).collect()}
     found, count = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_counts=True)
-    return found[count > 1]
+    return np.append(found[count > 1], np.uint64(2**64 - 1))
 
 
 def sketched(text: Column, words: int, percent: int, common: np.ndarray) -> Column:
