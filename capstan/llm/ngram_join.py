@@ -56,8 +56,11 @@ def signatures(members: np.ndarray, percent: int, common: np.ndarray) -> np.ndar
         return members
     if percent < 87:
         last = common[np.searchsorted(common, members)] == members
-        first = np.concatenate([members[~last], members[last]])[:size - -(-percent * size // 100) + 1]
-        return np.concatenate([mix(first + np.uint64(level)) for level, _ in _levels(size, percent)])
+        count = size - -(-percent * size // 100) + 1
+        rare = members[~last][:count]
+        # Only common n-grams need the size to keep their meetings small.
+        shared = members[last][:count - len(rare)]
+        return np.concatenate([rare, *(mix(shared + np.uint64(level)) for level, _ in _levels(size, percent))])
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members))])
     keys = []
     for level, top in _levels(size, percent):
@@ -89,7 +92,10 @@ def packed_sets(text: Column, words: int) -> Column:
 
 def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """Sorted n-grams that several documents hold, in a sample of SAMPLE_ROWS; the largest hash ends them."""
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS)
+    place = F.xxhash64("doc_id", "text")
+    # Find the last place first: sorting whole rows would move every text.
+    last = docs.select(place.alias("place")).orderBy("place").limit(SAMPLE_ROWS).agg(F.max("place")).first()[0]
+    sample = docs.select("doc_id", "text").filter(place <= F.lit(last)).limit(SAMPLE_ROWS)
     sets = {r[0] for r in sample.select(packed_sets(F.col("text"), words)).collect()}
     found, count = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_counts=True)
     return np.append(found[count > 1], np.uint64(2**64 - 1))
