@@ -246,7 +246,7 @@ def walk_forward_cls(lags: DataFrame, train_fraction: float = TRAIN_FRACTION, p:
     """
     w = Window.partitionBy(KEY).orderBy("position")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    usable = F.col(f"diff_lag{p}").isNotNull()
+    usable = F.col(f"diff_lag{p}" if p else "diff").isNotNull()
     sums = cross_products(F.col("diff"), _regressors(p))
     df = lags.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(KEY)))
     df = df.select(KEY, "position", "ts", "value", "n",
@@ -273,6 +273,71 @@ def backtest_mse(predictions: DataFrame) -> DataFrame:
                                         F.avg(err).alias("mse"))
 
 
+def select_model(lags: DataFrame, orders: int = P) -> DataFrame:
+    """Backtest simple and autoregressive one-step forecasts per series and mark the best.
+
+    Models: last_value, year_ago (the value dated twelve months before) and
+    ar0 to ar``orders``, refitted at each test position. Only models that
+    predict every test position compete; ties go to the first in this order.
+    """
+    by_month = Window.partitionBy(KEY).orderBy(F.year("ts") * 12 + F.month("ts"))
+    df = positions(lags.select(KEY, "ts", "value")).select(
+        KEY, "position", "n", F.col("value").alias("actual"), F.lag("value").over(_ordered()).alias("last_value"),
+        F.max("value").over(by_month.rangeBetween(-12, -12)).alias("year_ago"))
+    test = df.where(F.col("position") > F.floor(F.col("n") * F.lit(TRAIN_FRACTION)))
+    names = ["last_value", "year_ago", *[f"ar{p}" for p in range(orders + 1)]]
+    runs = [test.select(KEY, "actual", F.col(m).alias("predicted")) for m in names[:2]]
+    runs += [walk_forward_cls(lags, p=p).select(KEY, "actual", "predicted") for p in range(orders + 1)]
+    scores = None
+    for i, run in enumerate(runs):
+        score = backtest_mse(run).withColumn("_order", F.lit(i)).withColumn("model", F.lit(names[i]))
+        scores = score if scores is None else scores.unionByName(score)
+    full = F.when(F.col("n_predicted") == F.col("n_test"), F.struct("mse", "_order"))
+    best = F.min(full).over(Window.partitionBy(KEY))["_order"]
+    return scores.withColumn("is_best", F.coalesce(best == F.col("_order"), F.lit(False))).select(
+        KEY, "model", "n_test", "n_predicted", "mse", "is_best")
+
+
+def _extend(start: Column, phi: Column, steps: int, p: int) -> Column:
+    """Continue ``start`` (at least ``p`` values) by x[t] = sum(phi[i] * x[t - i]); the new values."""
+    def step(x: Column, _: Column) -> Column:
+        new = F.lit(0.0)
+        for i in range(1, p + 1):
+            new = new + phi[i - 1] * F.element_at(x, -i)
+        return F.concat(x, F.array(new))
+
+    return F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step), -steps, steps)
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+
+
+def mle_horizon(fit: DataFrame, steps: int = 12, p: int = P) -> DataFrame:
+    """Forecast the next ``steps`` months of each fitted series with standard errors and 95% bounds.
+
+    ``fit`` comes from ``fit_mle`` on first differences. The uncertainty of
+    the estimates themselves is left out.
+    """
+    last = F.transform(F.sequence(F.lit(p), F.lit(1), F.lit(-1)),
+                       lambda i: F.element_at("values", -i) - F.element_at("values", -i - 1) - F.col("mean_diff"))
+    weights = F.concat(F.array(F.lit(1.0)), _extend(
+        F.array(*[F.lit(0.0)] * (p - 1), F.lit(1.0)), F.col("phi"), steps - 1, p))
+    paths = fit.where(F.col("status") == "ok").select(
+        KEY, "mean_diff", "sigma", F.element_at("values", -1).alias("level"), F.element_at("times", -1).alias("last_ts"),
+        _extend(last, F.col("phi"), steps, p).alias("moves"), weights.alias("weights"))
+    paths = paths.withColumn("sums", F.transform(
+        F.sequence(F.lit(1), F.lit(steps)), lambda j: _total(F.slice("weights", F.lit(1), j))))
+    rows = paths.select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
+    squares = F.transform(F.slice("sums", F.lit(1), F.col("step")), lambda v: v * v)
+    rows = rows.select(
+        KEY, "step", F.add_months("last_ts", F.col("step")).alias("ts"),
+        (F.col("level") + F.col("step") * F.col("mean_diff") + _total(F.slice("moves", F.lit(1), F.col("step")))).alias("value"),
+        (F.col("sigma") * F.sqrt(_total(squares))).alias("std_error"))
+    return rows.select("*", (F.col("value") - Z95 * F.col("std_error")).alias("lower"),
+                       (F.col("value") + Z95 * F.col("std_error")).alias("upper"))
+
+
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def gaussian_density(e: pd.Series, h: pd.Series, start: pd.Series, step: pd.Series,
                      points: pd.Series) -> pd.Series:

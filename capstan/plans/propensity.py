@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,6 +194,73 @@ def propensity_holdout_accuracy(spark: SparkSession, tables: str,
                         ml.accuracy("label", "predicted").alias("accuracy"))
 
 
+def gains(scored: DataFrame, parts: int = 10) -> DataFrame:
+    """Originations found in each of ``parts`` equal parts of the scored listings, best scores first.
+
+    ``scored`` has listing_id, probability and a 0/1 label. lift compares a
+    part's origination rate with that of all listings; captured is the share
+    of all originations found up to and in the part. Both are NULL without
+    originations.
+    """
+    placed = rank_positions(scored.select("listing_id", "probability", "label"),
+                            [F.col("probability").desc(), F.col("listing_id").asc()])
+    total = placed.agg(F.count(F.lit(1))).scalar()
+    part = (F.floor(F.lit(parts) * F.col("position") / total) + 1).cast("int")
+    rows = placed.groupBy(part.alias("tenth")).agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("probability").alias("mean_probability"),
+        F.sum("label").cast("long").alias("originations"))
+    # At most ``parts`` rows are left for these windows.
+    everything = Window.partitionBy(F.lit(1))
+    so_far = everything.orderBy("tenth").rowsBetween(Window.unboundedPreceding, 0)
+    rate = F.col("originations") / F.col("listings")
+    found = F.sum("originations").over(everything)
+    return rows.select(
+        "tenth", "listings", "mean_probability", "originations", rate.alias("origination_rate"),
+        F.try_divide(rate, found / F.sum("listings").over(everything)).alias("lift"),
+        F.try_divide(F.sum("originations").over(so_far), found).alias("captured"))
+
+
+def propensity_holdout_gains(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """How well the classifier ranks the held-out listings, by tenths."""
+    with PropensityInputs(spark, tables, as_of, materialize=True) as inputs:
+        labelled = inputs.labelled(inputs.training())
+        model = inputs.fit(labelled)
+        return gains(ml.positive_probability(model, labelled.where(F.col("is_test"))))
+
+
+def feature_drift(training: DataFrame, candidates: DataFrame, features: list[str]) -> DataFrame:
+    """Compare each feature between training listings and candidates, one row per feature.
+
+    shift is the difference of the means in training standard deviations;
+    outside_share is the share of candidates beyond the training range.
+    """
+    def known(f: str):
+        low, high = F.min(f), F.max(f)
+        # Equal values have no spread, whatever rounding leaves of it.
+        std = F.when((low == high) & (F.count(f) > 1), 0.0).otherwise(F.stddev_samp(f))
+        return F.struct(F.avg(f).alias("mean"), std.alias("std"), low.alias("low"), high.alias("high")).alias(f)
+
+    stats = training.agg(*[known(f) for f in features]).select(F.struct(*features)).scalar()
+    rows = candidates.select(*features).withColumn("_t", stats)
+    now = rows.agg(*[F.struct(
+        F.avg(f).alias("mean"),
+        F.avg(((F.col(f) < F.col(f"_t.{f}.low")) | (F.col(f) > F.col(f"_t.{f}.high"))).cast("double")).alias("outside"),
+    ).alias(f) for f in features]).withColumn("_t", stats)
+    per = now.select(F.explode(F.array(*[F.struct(
+        F.lit(f).alias("feature"), F.col(f"_t.{f}.mean").alias("training_mean"), F.col(f"_t.{f}.std").alias("training_std"),
+        F.col(f"{f}.mean").alias("candidate_mean"), F.col(f"{f}.outside").alias("outside_share")) for f in features])).alias("r"))
+    return per.select("r.*").select(
+        "feature", "training_mean", "training_std", "candidate_mean",
+        F.try_divide(F.col("candidate_mean") - F.col("training_mean"), F.col("training_std")).alias("shift"), "outside_share")
+
+
+def propensity_feature_drift(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Whether today's candidates look like the listings that the classifier learned from."""
+    inputs = PropensityInputs(spark, tables, as_of)
+    candidates = fe.align_features(inputs.candidate_features(inputs.candidates()), FEATURES)
+    return feature_drift(inputs.training(), candidates, FEATURES)
+
+
 def rating_rate_probability(training: DataFrame, candidates: DataFrame) -> DataFrame:
     """Stand-in probability: the mean label of training listings with the candidate's rating,
     or of all training listings when no listing has that rating."""
@@ -221,12 +288,12 @@ def model_record(spark: SparkSession, registry: DataFrame, training_rows: DataFr
 
     model_id is one above the highest id in ``registry`` (1 when empty);
     observations counts distinct training listings and the training span is
-    their earliest and latest approval date.
+    their earliest and latest approval date up to the run day.
     """
     next_id = registry.agg(F.coalesce(F.max("model_id"), F.lit(0)) + 1).scalar()
     ids = training_rows.select("listing_id").distinct()
     observations = ids.agg(F.count(F.lit(1))).scalar()
-    span = listings.join(ids, "listing_id", "left_semi").agg(
+    span = listings.where(F.col("approval_date") <= date_lit(as_of)).join(ids, "listing_id", "left_semi").agg(
         F.min("approval_date").alias("training_start"), F.max("approval_date").alias("training_end"))
     return span.select(
         next_id.cast("long").alias("model_id"),

@@ -157,6 +157,16 @@ def backtest_mse(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF)
     return so.backtest_mse(so.walk_forward_cls(SeriesInputs(spark, tables).lags))
 
 
+def series_model_selection(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Backtest error of eight one-step models per series, the best one marked."""
+    return so.select_model(SeriesInputs(spark, tables).lags)
+
+
+def series_year_forecast(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """The next twelve months of every series, with 95% intervals."""
+    return so.mle_horizon(so.fit_mle(SeriesInputs(spark, tables).series))
+
+
 def report_cls(inputs: SeriesInputs) -> DataFrame:
     """One row per series: least-squares fit, next value and backtest error."""
     fit = inputs.cls
