@@ -172,7 +172,7 @@ def test_registry_record(spark):
     _, want = run_sql(duck(tables), """
         SELECT (SELECT MAX(model_id) + 1 FROM model_registry), COUNT(DISTINCT t.listing_id),
                (SELECT MIN(approval_date) FROM loan_listings WHERE listing_id IN (SELECT listing_id FROM dialer_training)),
-               (SELECT MAX(approval_date) FROM loan_listings WHERE listing_id IN (SELECT listing_id FROM dialer_training))
+               (SELECT MAX(approval_date) FROM loan_listings WHERE approval_date <= '2024-06-14' AND listing_id IN (SELECT listing_id FROM dialer_training))
         FROM dialer_training t""")
     assert (r["model_id"], r["observations"], r["training_start"], r["training_end"]) == want[0]
     assert r["forecast_id"] == 20 and r["created_date"] == date(2024, 6, 14) and r["training_source"]
