@@ -31,7 +31,7 @@ from capstan.session import checkpoint_root
 WORDS = 3
 PERCENT = 90
 TILE = 256
-TILE_NGRAMS = 1 << 20
+TILE_NGRAMS = 1 << 21
 RANGES = 64
 SAMPLE_ROWS = 4000
 MEETING = 512
@@ -215,11 +215,12 @@ def tiled(members: DataFrame, percent: int) -> DataFrame:
 
     A block of up to TILE documents is one tile. A larger one is cut by set
     size, and each size by a hash of the node; pieces of equal or neighbouring
-    sizes meet pairwise.
+    sizes meet pairwise. Each document travels once for every tile it is in, so
+    pieces are as large as a task's memory allows.
     """
     level = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9).cast("int")
     members = members.withColumn("level", level)
-    limit = F.greatest(F.lit(4), F.least(F.lit(TILE // 2), F.floor(TILE_NGRAMS / F.max("n"))))
+    limit = F.greatest(F.lit(4), F.least(F.lit(2 * TILE), F.floor(TILE_NGRAMS / F.max("n"))))
     pieces = members.groupBy("block", "level").agg(
         F.count("*").alias("count"), F.ceil(F.count("*") / limit).cast("int").alias("pieces"))
     cuts = pieces.groupBy("block").agg(
