@@ -292,13 +292,14 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     wanted = id_filter(members.select("node"))
 
     def multiply(tile: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(s, np.uint64) for s in tile["grams"]]
-        return pd.DataFrame(spanning(tile["node"].to_numpy(), linked_pairs(sets, percent)), columns=["a", "b"], dtype="int64")
-
-    links = (docs.select(F.col("doc_id").alias("node"), "text").filter(wanted(F.col("doc_id"))).join(members, "node")
-             .withColumn("grams", packed_sets(F.col("text"), words))
-             .filter("octet_length(grams) > 0")
-             .select("node", "block", "grams", F.explode("tiles").alias("tile"))
+        sets = _sets(tile["text"].tolist(), words)
+        full = np.array(list(map(len, sets))) > 0
+        links = spanning(tile["node"].to_numpy()[full], linked_pairs([s for s in sets if len(s)], percent)) if full.any() else []
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    # Texts travel to the tiles, not their n-gram sets: they compress, hashes do not.
+    links = (docs.select(F.col("doc_id").alias("node"), "text").filter("text is not null").filter(wanted(F.col("doc_id")))
+             .join(members, "node").select("node", "block", "text", F.explode("tiles").alias("tile"))
              .groupBy("block", "tile").applyInPandas(multiply, "a long, b long"))
     placed = (sketches.drop("keys", "spread").join(nodes.select("n", "h1", "h2", "node"), ["n", "h1", "h2"], "left")
               .select("doc_id", "n", F.coalesce("node", "doc_id").alias("node")))
