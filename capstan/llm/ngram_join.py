@@ -291,16 +291,17 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     members = tiled(groups.withColumnRenamed("component", "block").join(sizes, "node"), percent).checkpoint()
     wanted = id_filter(members.select("node"))
 
-    def multiply(tile: pd.DataFrame) -> pd.DataFrame:
-        sets = _sets(tile["text"].tolist(), words)
+    def multiply(tile: pa.Table) -> pa.Table:
+        sets = [s for chunk in tile["text"].chunks for block in text_blocks(chunk) for s in _sets(block, words)]
         full = np.array(list(map(len, sets))) > 0
         links = spanning(tile["node"].to_numpy()[full], linked_pairs([s for s in sets if len(s)], percent)) if full.any() else []
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     # Texts travel to the tiles, not their n-gram sets: they compress, hashes do not.
     links = (docs.select(F.col("doc_id").alias("node"), "text").filter("text is not null").filter(wanted(F.col("doc_id")))
              .join(members, "node").select("node", "block", "text", F.explode("tiles").alias("tile"))
-             .groupBy("block", "tile").applyInPandas(multiply, "a long, b long"))
+             .groupBy("block", "tile").applyInArrow(multiply, "a long, b long"))
     placed = (sketches.drop("keys", "spread").join(nodes.select("n", "h1", "h2", "node"), ["n", "h1", "h2"], "left")
               .select("doc_id", "n", F.coalesce("node", "doc_id").alias("node")))
     # Different texts under one doc_id belong together.
