@@ -13,8 +13,8 @@ import heapq
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +26,8 @@ TREES = 4
 LEAF_ROWS = 1024
 LEAVES_READ = 40  # vectors in clusters need fewer; random directions need more as the table grows
 
+FOUND = pa.schema([("query", pa.int64()), ("far", pa.list_(pa.float64())), ("vec_id", pa.list_(pa.int64()))])
+
 
 @dataclass
 class Forest:
@@ -97,6 +99,30 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
 
 
+def _best(index: pa.Table, queries: pa.Table, count: int) -> pa.Table:
+    """The ``count`` nearest ids of one leaf for each query, as lists ordered by score, then id."""
+    x, q = (_matrix(t["embedding"].combine_chunks()) for t in (index, queries))
+    ids = index["ids"].combine_chunks()
+    copies, held = pa.compute.list_value_length(ids).to_numpy(), ids.flatten().to_numpy().astype(np.int64)
+    near = q @ x.T
+    place = max(0, len(x) - count)
+    # Exact scores of all that reach the last place, give or take rounding.
+    least = np.partition(near, place, axis=1)[:, place]
+    query, at = np.nonzero(near >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
+    far = -(x[at] * q[query]).sum(1)
+    many = copies[at]
+    begin = (np.cumsum(copies) - copies)[at]
+    query, far = np.repeat(query, many), np.repeat(far, many)
+    vec_id = held[np.repeat(begin - (np.cumsum(many) - many), many) + np.arange(many.sum())]
+    order = np.lexsort([vec_id, far, query])
+    query, far, vec_id = query[order], far[order], vec_id[order]
+    first = np.searchsorted(query, np.arange(len(q)))
+    top = np.arange(len(query)) - first[query] < count
+    ends = np.searchsorted(query[top], np.arange(len(q) + 1)).astype(np.int32)
+    return pa.table([queries["query"].cast(pa.int64()), pa.ListArray.from_arrays(ends, far[top]),
+                     pa.ListArray.from_arrays(ends, vec_id[top])], schema=FOUND)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, read: int = LEAVES_READ) -> DataFrame:
     """Each query's ``count`` nearest vectors, itself excluded.
 
@@ -130,21 +156,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, read:
         found = [leaf for i in range(0, len(x), 256) for leaf in forest.search(_matrix(x.slice(i, 256)), read)]
         return pa.array(found, pa.list_(pa.int64()))
 
-    def ranked(key: tuple, index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(index) and len(queries):
-            x, q = (np.stack(f["embedding"].to_list()).astype(np.float64) for f in (index, queries))
-            first, best = np.array([ids[0] for ids in index["ids"]]), min(len(x), count + 1)
-            for start in range(0, len(q), 256):
-                near = q[start:start + 256] @ x.T
-                # Exact scores of all that reach the last place, give or take rounding.
-                least = -np.partition(-near, best - 1, axis=1)[:, best - 1]
-                for i, row in enumerate(near, start):
-                    at = np.flatnonzero(row >= least[i - start] - 1e-9 * (1 + abs(least[i - start])))
-                    score = (x[at] * q[i]).sum(1)
-                    for k in np.lexsort([first[at], -score])[:best]:
-                        out.append((queries["query"].iloc[i], score[k], index["ids"].iloc[at[k]]))
-        return pd.DataFrame(out, columns=["query", "score", "ids"])
+    def ranked(index: pa.Table, queries: pa.Table) -> pa.Table:
+        out = [_best(index, queries.slice(start, 256), count + 1) for start in range(0, len(queries), 256) if len(index)]
+        return pa.concat_tables([FOUND.empty_table(), *out])
 
     piece = F.pmod(F.xxhash64("embedding"), F.lit(pieces)).alias("piece")
     index = points.select("embedding", "ids", piece, F.explode(dealt("embedding")).alias("leaf"))
@@ -152,12 +166,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, read:
     probes = (distinct.select("query", "embedding", F.explode(reached("embedding")).alias("leaf"))
               .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pieces - 1).cast("long")))))
     found = (index.groupBy("leaf", "piece").cogroup(probes.groupBy("leaf", "piece"))
-             .applyInPandas(ranked, "query long, score double, ids array<long>"))
-    # Each leaf reports at most count + 1 vectors, so a query's list is short.
-    merged = found.groupBy("query").agg(F.collect_set(F.struct("score", "ids")).alias("found"))
-    hits = F.flatten(F.transform("found", lambda f: F.transform(
-        f["ids"], lambda i: F.struct((-f["score"]).alias("far"), i.alias("vec_id")))))
-    lists = merged.join(distinct, "query").select("embedding", F.sort_array(hits).alias("hits"))
+             .applyInArrow(ranked, "query long, far array<double>, vec_id array<long>"))
+    # Each leaf reports at most count + 1 vectors, so a query's list is short. Trees repeat what they share.
+    merged = found.groupBy("query").agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("far", "vec_id")))).alias("all"))
+    lists = merged.join(distinct, "query").select("embedding", F.expr(
+        "filter(all, (h, i) -> i = 0 or h <> all[i - 1])").alias("hits"))
     others = F.slice(F.filter("hits", lambda h: h["vec_id"] != F.col("query_id")), 1, count)
     return (asked.withColumnRenamed("vec_id", "query_id").join(lists, "embedding")
             .select("query_id", F.posexplode(others).alias("at", "hit"))
