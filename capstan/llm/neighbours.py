@@ -5,17 +5,24 @@ vector to one leaf of each tree. A query searches all trees through one
 priority queue that always opens the branch it misses by least, until it has
 reached enough leaves. Leaves are then joined with the queries that reached
 them and ranked by the exact inner products.
+
+How many leaves are enough depends on the vectors: few if they form clusters,
+a share of the whole table if they point in random directions. Some queries
+are therefore compared with every vector first. Where the search would read as
+many leaves as one tree has, all queries are compared with every vector
+instead, which reads no more and misses nothing.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capstan.session import checkpoint_root
@@ -24,7 +31,10 @@ NEAREST = 20
 SAMPLE_ROWS = 20_000
 TREES = 4
 LEAF_ROWS = 1024
-LEAVES_READ = 40  # vectors in clusters need fewer; random directions need more as the table grows
+RECALL = 0.95  # of the nearest vectors of the measured queries
+MEASURED = 200  # queries
+BLOCK_ROWS = 16_384  # most vectors, and about as many queries, that meet in one task when all are compared
+SPREAD = 32  # blocks that a smaller table is dealt to
 
 FOUND = pa.schema([("query", pa.int64()), ("far", pa.list_(pa.float64())), ("vec_id", pa.list_(pa.int64()))])
 
@@ -99,6 +109,40 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
 
 
+def leaves_needed(points: DataFrame, queries: np.ndarray, forest: Forest, count: int, recall: float) -> int:
+    """How many leaves the search must read to find ``recall`` of the queries' ``count`` nearest ids.
+
+    ``points`` has ``embedding`` and ``ids``. One pass compares the queries
+    with all of it and notes when the search reaches each of the nearest.
+    """
+    leaves = forest.cuts.shape[0] * (forest.cuts.shape[1] + 1)
+    turn = np.empty((len(queries), leaves), np.int32)
+    np.put_along_axis(turn, np.array(forest.search(queries, leaves)), np.arange(leaves, dtype=np.int32)[None], 1)
+    row = np.arange(len(queries))[:, None]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.empty((3, len(queries), 0))
+        for batch in batches:
+            if not len(batch):
+                continue
+            x = _matrix(batch["embedding"])
+            far = -queries @ x.T
+            at = np.argpartition(far, min(count, len(x)) - 1, axis=1)[:, :count]
+            leaf = forest.leaves(x[at.ravel()]).reshape(*at.shape, -1)
+            new = far[row, at], batch["copies"].to_numpy()[at], turn[row[:, :, None], leaf].min(2)
+            best = np.concatenate([best, new], axis=2)
+            best = np.take_along_axis(best, np.argsort(best[0], axis=1)[None, :, :count], 2)
+        yield pa.record_batch([np.repeat(row[:, 0], best.shape[2]), *best.reshape(3, -1)], ["query", "far", "copies", "turn"])
+
+    hits = (points.select("embedding", F.size("ids").alias("copies"))
+            .mapInArrow(compare, "query long, far double, copies double, turn double").groupBy("query")
+            .agg(F.slice(F.sort_array(F.collect_list(F.struct("far", "copies", "turn"))), 1, count).alias("hits")))
+    turns = []
+    for near, in hits.select("hits").collect():
+        turns += [hit.turn for hit in near for _ in range(int(hit.copies))][:count]
+    return int(np.sort(turns)[int(np.ceil(recall * len(turns))) - 1]) + 1 if turns else 1
+
+
 def _best(index: pa.Table, queries: pa.Table, count: int) -> pa.Table:
     """The ``count`` nearest ids of one leaf for each query, as lists ordered by score, then id."""
     x, q = (_matrix(t["embedding"].combine_chunks()) for t in (index, queries))
@@ -123,9 +167,11 @@ def _best(index: pa.Table, queries: pa.Table, count: int) -> pa.Table:
                      pa.ListArray.from_arrays(ends, vec_id[top])], schema=FOUND)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, read: int = LEAVES_READ) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, recall: float = RECALL) -> DataFrame:
     """Each query's ``count`` nearest vectors, itself excluded.
 
+    At least about ``recall`` of them are found, whatever the table's size.
+
     Both frames have ``vec_id`` and ``embedding`` (arrays of one length).
     Vectors that are null, zero or hold null or non-finite components take no
     part; repeated rows count once. Returns ``query_id``, ``rank`` from 1,
@@ -145,7 +191,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, read:
         F.count("*"), F.max(F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + double(x) * double(x)))"))).first()
     sample = [r[0] for r in points.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE_ROWS).collect()]
     forest = fit_forest(np.array(sample, float).reshape(len(sample), len(sample[0]) if sample else 0), longest or 1.0, total // LEAF_ROWS)
-    pieces = -(-total // ((forest.cuts.shape[1] + 1) * 2 * LEAF_ROWS)) or 1
+    leaves = forest.cuts.shape[1] + 1
+    distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("query")).checkpoint()
+    some = [r[0] for r in distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(MEASURED).collect()]
+    read = leaves_needed(points, np.array(some, float), forest, count + 1, recall) if leaves > 1 and some else 1
 
     @F.arrow_udf("array<long>")
     def dealt(x: pa.Array) -> pa.Array:
@@ -160,11 +209,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, read:
         out = [_best(index, queries.slice(start, 256), count + 1) for start in range(0, len(queries), 256) if len(index)]
         return pa.concat_tables([FOUND.empty_table(), *out])
 
-    piece = F.pmod(F.xxhash64("embedding"), F.lit(pieces)).alias("piece")
-    index = points.select("embedding", "ids", piece, F.explode(dealt("embedding")).alias("leaf"))
-    distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("query")).checkpoint()
-    probes = (distinct.select("query", "embedding", F.explode(reached("embedding")).alias("leaf"))
-              .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pieces - 1).cast("long")))))
+    def dealt_to(n: int) -> Column:
+        return F.pmod(F.xxhash64("embedding"), F.lit(n))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    if read < leaves:
+        pieces = -(-total // (leaves * 2 * LEAF_ROWS))
+        held, sought = F.explode(dealt("embedding")), F.explode(reached("embedding"))
+    else:  # each block of queries takes the place of a leaf that holds every vector
+        pieces = max(-(-total // BLOCK_ROWS), min(SPREAD, total // LEAF_ROWS), 1)
+        blocks = -(-distinct.count() // BLOCK_ROWS) or 1
+        held, sought = every(blocks), dealt_to(blocks)
+    index = points.select("embedding", "ids", dealt_to(pieces).alias("piece"), held.alias("leaf"))
+    probes = distinct.select("query", "embedding", sought.alias("leaf")).withColumn("piece", every(pieces))
     found = (index.groupBy("leaf", "piece").cogroup(probes.groupBy("leaf", "piece"))
              .applyInArrow(ranked, "query long, far array<double>, vec_id array<long>"))
     # Each leaf reports at most count + 1 vectors, so a query's list is short. Trees repeat what they share.

@@ -147,6 +147,22 @@ def test_neighbours(spark):
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width, whole", [(12, False), (96, True)])
+def test_neighbours_among_many_leaves(spark, monkeypatch, width, whole):
+    """Vectors in random directions, in a forest of 1,024 leaves, of which no fixed few hold the nearest."""
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 16)
+    x = np.random.default_rng(7).normal(size=(6000, width)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = defaultdict(set)
+    for r in neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0")).collect():
+        found[r.query_id].add(r.vec_id)
+    scores = x[::20].astype(float) @ x.T.astype(float)
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    recall = np.mean([len(found[20 * i] & set(near.tolist())) / 20 for i, near in enumerate(best)])
+    assert recall >= 0.9 and (recall == 1) == whole
+
+
 def test_preferences(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "more"), ("assistant", "good")]  # made up
     pairs = [(1, turns, [*turns[:3], ("assistant", "bad")]), (2, turns, turns), (3, None, turns[:1]), (4, turns[:2], turns)]
