@@ -3,9 +3,11 @@
 Documents start in hashed shards. Each pass counts every group's documents by
 shard, and the groups' other parcels (documents of one group that share a
 shard) move to the shard where most of the group is, as far as that shard's
-quota has room. The documents are then laid out by shard and group and cut
-into equal runs, so shards differ by at most one row and a group is cut only
-where a run ends.
+quota has room. Parcels that found no room, as those of a group larger than the
+quota, join the group's largest shard all the same. The documents are then laid
+out by shard and group and cut into equal runs: what a shard has too much of,
+linked or not, goes on to the next ones in turn. So shards differ by at most one
+row, and a group lies in one piece that is cut only where a run ends.
 """
 
 from __future__ import annotations
@@ -61,7 +63,10 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     parcels = parcels.join(linked, "group", "left_semi").withColumn("shard", F.col("home")).checkpoint()
     for home, n in parcels.groupBy("home").agg(F.sum("n")).collect():
         fixed[home] -= n
-    final = propagate(parcels, fixed, shards).select("group", "home", F.col("shard").alias("label"))
+    moved = propagate(parcels, fixed, shards)
+    largest = (moved.groupBy("group", "shard").agg(F.sum("n").alias("n"))
+               .groupBy("group").agg(F.max(F.struct("n", "shard"))["shard"].alias("label")))
+    final = moved.select("group", "home").join(largest, "group")
     placed = homed.join(final, ["group", "home"], "left").withColumn("label", F.coalesce("label", "home"))
     ranked = rank_positions(placed, [F.col(c) for c in ("label", "group", "doc_id")], "position")
     # Shard s holds positions from ceil(s * rows / shards) on.

@@ -104,6 +104,20 @@ def test_sharding(docs, rows, empty):
     assert sharding.sharded_documents(empty).count() == 0
 
 
+def test_large_groups_fill_few_shards(spark):
+    """Groups of a third of a shard up to a third of all rows, among unlinked rows, in 40 shards of 100."""
+    sizes = {1: 1333, 2: 250, 3: 100, 4: 100, 5: 30}
+    groups = [g for g, n in sizes.items() for _ in range(n)]
+    groups += range(1000, 1000 + 4000 - len(groups))
+    docs = spark.createDataFrame(list(enumerate(groups)), "doc_id long, group long")
+    held = defaultdict(Counter)
+    for r in sharding.balanced_shards(docs).collect():
+        held[r.group][r.shard] += 1
+    assert set(sum(held.values(), Counter()).values()) == {100}
+    for group, n in sizes.items():
+        assert sum(held[group].values()) == n and len(held[group]) <= -(-n // 100) + 1
+
+
 def test_apportionment():
     votes = np.array([53.0, 24, 23, 0, 7])
     for seats in range(40):
