@@ -3,8 +3,9 @@
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers with a country code. A conditional random field, trained from the
 small table of tagged lines in ``tagged_lines.txt``, adds phone numbers written
-without one and secrets such as access tokens. It reads every line that holds
-a digit; its spans never replace or touch those of the patterns.
+without one and secrets such as access tokens and passwords. It reads every
+line that holds a digit, an assignment or a word for a secret; its spans never
+replace or touch those of the patterns.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^ \t-\r]+")
 _DIGIT = re.compile("[0-9]")
+_HINT = re.compile("[0-9=]|(?:pass(?:w|phrase|code)|pwd|secret|token|credential|key)", re.IGNORECASE | re.ASCII)
 _MARKS = "#$%&*,;:!?."
 _TAG = re.compile(r"\[(\w+)\|([^\]]+)\]")
 _SHAPES = [(re.compile("[0-9]"), "9"), (re.compile("[^\\W\\d_]+"), "a")]
@@ -126,13 +128,13 @@ def trained_model() -> Chain:
 
 
 def model_spans(texts: list[str], model: Chain) -> list[list[Span]]:
-    """Spans that the model finds in the lines with a digit."""
+    """Spans that the model finds in the lines with a digit, an assignment or a word for a secret."""
     lines = []
     for i, text in enumerate(texts):
         end = -1
-        while digit := _DIGIT.search(text, end + 1):
-            start = text.rfind("\n", 0, digit.start()) + 1
-            end = text.find("\n", digit.start())
+        while hint := _HINT.search(text, end + 1):
+            start = text.rfind("\n", 0, hint.start()) + 1
+            end = text.find("\n", hint.start())
             end = len(text) if end < 0 else end
             lines.append((i, list(_WORD.finditer(text, start, end))))
     found: list[list[Span]] = [[] for _ in texts]

@@ -83,6 +83,14 @@ def test_model_adds_spans_and_leaves_plain_text_alone(spark, odd_docs):
     assert pii.pii_report(odd_docs).count() == len(ODD)
 
 
+def test_model_reads_lines_without_digits():
+    """The passwords and tokens are made up."""
+    texts = ['first line\npassword = "correcthorse"', 'of password = "purplegiraffe" and', "password: tallmountain please",
+             'token = "hgfdsaqwertyuiop" the', "she lost the key and kept the secret", "press enter = return", "Password forgotten?"]
+    found = [[t[s:e] for s, _, e in spans] for t, spans in zip(texts, pii.model_spans(texts, pii.trained_model()))]
+    assert found == [["correcthorse"], ["purplegiraffe"], ["tallmountain"], ["hgfdsaqwertyuiop"], [], [], []]
+
+
 def plain_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
