@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capstan.llm import bpe, line_dedup, mixing, neighbours, ngram_join, pii, quality, sharding
+from capstan.llm import alignment, bpe, line_dedup, mixing, neighbours, ngram_join, pii, quality, sharding
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,3 +55,8 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words of each document in a mix of the sources by weight."""
     return mixing.mixed_words(_documents(spark, tables))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How two tokenizers' tokens of each document correspond."""
+    return alignment.correspondence(_documents(spark, tables))
