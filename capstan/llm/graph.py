@@ -14,6 +14,9 @@ def components(edges: DataFrame) -> DataFrame:
     Each round links all larger neighbours of a node, then all its smaller
     ones, to the smallest (large and small stars), until nothing changes.
     The number of rounds grows with the logarithm of the graph.
+
+    The smallest neighbours are kept before they are joined, so that Spark can
+    split the links of a node that has very many.
     """
     checkpoint_root(edges.sparkSession)
     links = (edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -26,8 +29,9 @@ def components(edges: DataFrame) -> DataFrame:
                 links.select("b", "b").distinct())
         seen = state
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).checkpoint()
+        large = (both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .distinct().checkpoint())
+        least = large.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
         small = large.join(least, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = small.union(least).distinct().checkpoint()

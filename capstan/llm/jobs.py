@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capstan.llm import alignment, bpe, line_dedup, mixing, neighbours, ngram_join, pii, quality, sharding
+from capstan.llm import (
+    alignment, bpe, infill, line_dedup, mixing, neighbours, ngram_join, pii, quality, sharding, simhash,
+)
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,3 +62,13 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
     """How two tokenizers' tokens of each document correspond."""
     return alignment.correspondence(_documents(spark, tables))
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Classes of documents whose SimHash fingerprints differ in at most two bits."""
+    return simhash.near_copies(_documents(spark, tables))
+
+
+def middle_infilling(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document with its middle moved to the end, and the text restored from that."""
+    return infill.infill_round_trip(_documents(spark, tables))
