@@ -29,7 +29,7 @@ WORDS = 3
 SEED = 42
 MOST_BITS = 2
 STEP = 2  # bits that Spark descends at a time
-PAIR_ROWS = 1 << 15  # most fingerprints below a pair of trie nodes in one task
+PAIR_ROWS = 150_000  # most fingerprints below a pair of trie nodes in one task; fewer would travel more often
 WIDTH = 1 << 18  # pairs of trie nodes that a task holds at a time
 SLICE = 1 << 16  # shingles whose bits are counted at a time
 
