@@ -28,7 +28,8 @@ from capstan.llm.words import text_blocks
 
 WORD_END = "</w>"
 NEVER = np.iinfo(np.int64).max
-CACHE_CHARACTERS = 5_000_000
+CACHE_CHARACTERS = 2_500_000  # of each of two generations
+SHORT = 40  # symbols
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Characters whose classes may differ between Unicode versions: the tokenizer itself handles their texts.
@@ -72,10 +73,14 @@ class WordBpe:
         self.pair_rank = dict(zip(zip(merges[:, 0].tolist(), merges[:, 1].tolist()), range(len(merges))))
         self.merged = merges[:, 2].tolist()
         self.inner, self.final = self._entries(merges)
-        self.longest = max(map(len, [*self.inner, *self.final]))
+        self.reach: dict[str, int] = {}  # length of the longest inner entry by its first three characters
+        for entry in self.inner:
+            self.reach[entry[:3]] = max(self.reach.get(entry[:3], 2), len(entry))
         self.alphabet = dict(enumerate(_byte_alphabet()))
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        # Pieces met lately, and those before them that may be met again.
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.cached = 0
 
     def _entries(self, merges: np.ndarray) -> tuple[dict[str, int], dict[str, int]]:
@@ -125,21 +130,20 @@ class WordBpe:
     def propose(self, word: str) -> list[int]:
         """Greedy cut of a word into the longest entries."""
         ids, start, size = [], 0, len(word)
-        while True:
-            end = start + self.longest
-            if end >= size:
-                if (token := self.final.get(word[start:])) is not None:
-                    ids.append(token)
-                    return ids
-                end = size - 1
+        while (token := self.final.get(word[start:])) is None:
+            end = min(start + self.reach.get(word[start:start + 3], 2), size - 1)
             while (token := self.inner.get(word[start:end])) is None:
                 end -= 1
             ids.append(token)
             start = end
+        ids.append(token)
+        return ids
 
     def merge(self, word: str) -> list[int]:
         """Exact encoding of one word: always the earliest rule, leftmost first."""
         ids = [self.vocab[c] for c in word[:-1]] + [self.vocab[word[-1] + WORD_END]]
+        if len(ids) <= SHORT:
+            return self._merge_short(ids)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         rank = self.pair_rank
         due = [(r, i) for i in range(len(ids) - 1) if (r := rank.get((ids[i], ids[i + 1]))) is not None]
@@ -159,6 +163,20 @@ class WordBpe:
                 heapq.heappush(due, (s, h))
         return [i for i in ids if i >= 0]
 
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        """The same by looking through all pairs each time, which is faster for few symbols."""
+        rank, none = self.pair_rank.get, len(self.merged)
+        ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (r := min(ranks)) < none:
+            i = ranks.index(r)
+            ids[i:i + 2] = [self.merged[r]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], ids[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((ids[i], ids[i + 1]), none)
+        return ids
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word, given in the vocabulary's byte alphabet."""
         cuts = list(map(self.propose, words))
@@ -201,10 +219,13 @@ class WordBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as packed little-endian 32-bit integers; null is empty."""
         if self.cached > CACHE_CHARACTERS:
-            self.cache.clear()
-            self.cached = 0
+            self.older, self.cache, self.cached = self.cache, {}, 0
         pieces = [self._pieces(text or "") for text in texts]
-        if new := list({p for ps in pieces for p in ps} - self.cache.keys()):
+        new = {p for ps in pieces for p in ps} - self.cache.keys()
+        for piece in new & self.older.keys():
+            self.cache[piece] = self.older.pop(piece)
+            self.cached += len(piece) + 20
+        if new := list(new - self.cache.keys()):
             self._learn(new)
         return [b"".join(map(self.cache.__getitem__, ps)) for ps in pieces]
 
@@ -249,6 +270,23 @@ def decoded(ids: Column, path: str | None = None) -> Column:
     return decode.asNondeterministic()(ids)
 
 
+def round_trip(text: Column, path: str | None = None) -> Column:
+    """``encoded`` and ``decoded`` at once, as a struct of ``ids`` and ``text``: one worker holds the vocabulary."""
+    path = path or default_path()
+
+    @F.arrow_udf("struct<ids binary, text string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = word_bpe(path)
+        parts = []
+        for block in text_blocks(texts):
+            ids = bpe.encode(block)
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "text"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.binary()), ("text", pa.string())]))
+
+    return both.asNondeterministic()(text)
+
+
 def encode_round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Encode every text, decode it again, and return digests of both.
 
@@ -256,9 +294,9 @@ def encode_round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
     packed ids) and ``decoded_sha256`` (of the decoded text). Null and empty
     texts have no tokens. Repeated rows repeat; other columns are ignored.
     """
-    ids = docs.select("doc_id", encoded(F.col("text"), path).alias("ids"))
-    return ids.select(
+    done = docs.select("doc_id", round_trip(F.col("text"), path).alias("done"))
+    return done.select(
         "doc_id",
-        F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+        F.expr("cast(octet_length(done.ids) div 4 as bigint)").alias("n_tokens"),
+        F.sha2("done.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("done.text").cast("binary"), 256).alias("decoded_sha256"))
