@@ -31,7 +31,7 @@ from capstan.session import checkpoint_root
 WORDS = 3
 PERCENT = 90
 TILE = 256
-TILE_NGRAMS = 1 << 21
+TILE_NGRAMS = 1 << 19  # in each of the two pieces that meet in a tile
 RANGES = 64
 SAMPLE_ROWS = 4000
 MEETING = 512
@@ -277,7 +277,8 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     nodes = (sketches.filter("n > 0 and doc_id is not null").groupBy("n", "h1", "h2")
              .agg(F.min(F.struct("doc_id", "spread", "keys")).alias("first")).select("n", "h1", "h2", "first.*")
              .withColumnRenamed("doc_id", "node"))
-    keys = nodes.select("node", F.explode("keys").alias("key"))
+    # Dealt out by key once, for counting and for the join. Both need the same filter to share it.
+    keys = nodes.select("node", F.explode("keys").alias("key")).filter("node is not null and key is not null").repartition("key")
     shared = (keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("met"))
               .filter("low < high").select("key", F.ceil(F.col("met") / MEETING).cast("int").alias("pieces")))
     # A large meeting is cut by a hash of the node into pieces that meet pairwise.
