@@ -2,8 +2,7 @@
 
     python -m capstan <job> <tables> [--as-of "2024-06-14 12:30"] [--out PATH] [--show N]
 
-``<job>`` is any job of ``capstan.plans.capacity``, ``capstan.plans.propensity``,
-``capstan.plans.series`` or ``capstan.streaming.jobs``. With ``--out`` the
+``<job>`` is any job of the modules in ``capstan.plans`` or of ``capstan.streaming.jobs``. With ``--out`` the
 result is written there as Parquet, or a job that keeps tables of its own keeps
 them there; otherwise its first rows are shown.
 """
@@ -14,11 +13,11 @@ import argparse
 import inspect
 from datetime import datetime
 
-from capstan.plans import capacity, propensity, series
+from capstan.plans import capacity, keyed, propensity, releases, series, tracking
 from capstan.session import build_session
 from capstan.streaming import jobs as streams
 
-MODULES = [capacity, propensity, series, streams]
+MODULES = [capacity, keyed, tracking, releases, propensity, series, streams]
 
 
 def find_job(name: str):

@@ -2,11 +2,13 @@
 
 Everything here works on the forecast horizon (about 92 rows) or on daily
 history (one row per day), so windows over a month, a week or a weekday
-group hold a bounded number of rows.
+group hold a bounded number of rows. With ``keys``, such as a segment or a plan
+release, every function treats each key as if it were alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,12 +31,17 @@ def horizon_calendar(spark: SparkSession, as_of: datetime, lead_months: int = 2,
     days, no year), days_in_week (horizon days in that week) and
     is_partial_week (1 when fewer than 7).
     """
-    first = F.add_months(F.trunc(date_lit(as_of), "month"), lead_months)
+    return horizon_days(spark.range(1).select(date_lit(as_of).alias("_as_of")), "_as_of", (), lead_months, months).drop("_as_of")
+
+
+def horizon_days(rows: DataFrame, as_of: str, keys: Sequence[str], lead_months: int = 2, months: int = 3) -> DataFrame:
+    """The horizon calendar of every row of (keys, date ``as_of``), whose columns stay."""
+    first = F.add_months(F.trunc(as_of, "month"), lead_months)
     last = F.last_day(F.add_months(first, months - 1))
-    days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("date"))
-    week = Window.partitionBy("week_start")
+    days = rows.select("*", F.explode(F.sequence(first, last)).alias("date"))
+    week = Window.partitionBy(*keys, "week_start")
     return (days.select(
-                "date",
+                *rows.columns, "date",
                 days_in_month(F.col("date")).alias("days_in_month"),
                 weekday_name(F.col("date")).alias("weekday"),
                 month_start(F.col("date")).alias("month_start"),
@@ -44,26 +51,26 @@ def horizon_calendar(spark: SparkSession, as_of: datetime, lead_months: int = 2,
             .withColumn("is_partial_week", F.when(F.col("days_in_week") < 7, 1).otherwise(0)))
 
 
-def weekday_mean(history: DataFrame, value: str, out: str) -> DataFrame:
-    """Mean of ``value`` per weekday label. At most 7 rows."""
-    return history.groupBy("weekday").agg(F.avg(value).alias(out))
+def weekday_mean(history: DataFrame, value: str, out: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Mean of ``value`` per weekday label. At most 7 rows for each of the keys."""
+    return history.groupBy(*keys, "weekday").agg(F.avg(value).alias(out))
 
 
-def weekday_ratio(history: DataFrame, num: str, den: str, out: str) -> DataFrame:
-    """``sum(num) / sum(den)`` per weekday label (NULL when the sum is 0). At most 7 rows."""
+def weekday_ratio(history: DataFrame, num: str, den: str, out: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``sum(num) / sum(den)`` per weekday label (NULL when the sum is 0). At most 7 rows for each of the keys."""
     return (history.withColumn("weekday", weekday_name(F.col("date")))
-            .groupBy("weekday")
+            .groupBy(*keys, "weekday")
             .agg(F.try_divide(F.sum(num).cast("double"), F.sum(den).cast("double")).alias(out)))
 
 
 def rescale_shares(df: DataFrame, share: str, out: str = "daily_share",
-                   method: str = "linear") -> DataFrame:
+                   method: str = "linear", keys: Sequence[str] = ()) -> DataFrame:
     """Rescale predicted daily shares by their month's sum ``S``.
 
     ``linear`` gives ``p * (2 - S)`` (sums to ``S * (2 - S)``, slightly under 1);
     ``exact`` gives ``p / S`` (sums to 1).
     """
-    total = F.sum(share).over(Window.partitionBy("month_start"))
+    total = F.sum(share).over(Window.partitionBy(*keys, "month_start"))
     if method == "linear":
         expr = F.col(share) * (F.lit(2.0) - total)
     elif method == "exact":
@@ -83,7 +90,7 @@ def allocate(df: DataFrame, plan: str = "plan_volume", share: str = "daily_share
 
 
 def prediction_bands(df: DataFrame, value: str, lower: str, upper: str,
-                     z: float = BAND_Z) -> DataFrame:
+                     z: float = BAND_Z, keys: Sequence[str] = ()) -> DataFrame:
     """``value +/- z * s``, s the sample standard deviation of ``value`` over the
     frame's weekend days or weekdays, whichever group the row is in.
 
@@ -91,7 +98,7 @@ def prediction_bands(df: DataFrame, value: str, lower: str, upper: str,
     describe the spread of the predictions, not of their errors.
     """
     weekend = F.col("weekday").isin("Sat", "Sun")
-    spread = F.stddev_samp(value).over(Window.partitionBy(weekend))
+    spread = F.stddev_samp(value).over(Window.partitionBy(*keys, weekend))
     return (df.withColumn("_spread", spread)
             .withColumn(lower, floor_at_zero(F.col(value) - F.lit(z) * F.col("_spread")))
             .withColumn(upper, F.col(value) + F.lit(z) * F.col("_spread"))
@@ -99,7 +106,7 @@ def prediction_bands(df: DataFrame, value: str, lower: str, upper: str,
 
 
 def staffing(df: DataFrame, work: str = "decisions", productivity: str = "productivity",
-             workdays: int = 5) -> DataFrame:
+             workdays: int = 5, keys: Sequence[str] = ()) -> DataFrame:
     """Daily and weekly reviewer headcount from decisions and productivity.
 
     daily_staff = work / productivity, rounded half to even. Per horizon week,
@@ -107,7 +114,7 @@ def staffing(df: DataFrame, work: str = "decisions", productivity: str = "produc
     weekly_decisions / productivity / workdays, rounded half to even; partial
     weeks still divide by ``workdays``.
     """
-    week = Window.partitionBy("week_start")
+    week = Window.partitionBy(*keys, "week_start")
     return (df.withColumn("daily_staff", F.bround(F.try_divide(F.col(work), F.col(productivity)), 0))
             .withColumn("weekly_decisions", F.sum(work).over(week))
             .withColumn("weekly_staff", F.bround(

@@ -18,6 +18,13 @@ from capstan.config import ATTRIBUTES, WORKFLOW_CODES, code_column
 from capstan.functions.dates import date_lit, hour_boundaries, timestamp_lit
 
 
+def customer_segment() -> Column:
+    """Segment of a listing: returning borrowers, others by rating; NULL without a rating."""
+    rating = F.col("rating")
+    return (F.when(F.col("is_prior_borrower") == F.lit(True), "returning").when(rating.between(1, 2), "prime")
+            .when(rating.between(3, 4), "near-prime").when(rating.between(5, 7), "subprime"))
+
+
 def training_rollup(training: DataFrame, attributes: list[str] = ATTRIBUTES,
                     codes: list[str] = WORKFLOW_CODES, label: str = "is_originated",
                     fill: str = "after") -> DataFrame:

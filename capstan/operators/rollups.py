@@ -9,6 +9,7 @@ or week, so its size is bounded by the calendar, not by the fact tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -20,13 +21,13 @@ from capstan.functions.dates import (
 )
 
 
-def monthly_plan(plan: DataFrame, category: str = PLAN_CATEGORY) -> DataFrame:
+def monthly_plan(plan: DataFrame, category: str = PLAN_CATEGORY, keys: Sequence[str] = ()) -> DataFrame:
     """Planned total per month of one KPI from rows flagged current (NULL is not current).
 
-    Columns: month_start, plan_volume.
+    Columns: the keys, month_start, plan_volume.
     """
     return (plan.where((F.col("is_current") == F.lit(True)) & (F.col("kpi_category") == F.lit(category)))
-            .groupBy("month_start")
+            .groupBy(*keys, "month_start")
             .agg(F.sum("kpi_value").cast("double").alias("plan_volume")))
 
 
@@ -46,16 +47,16 @@ def current_batch(plan: DataFrame) -> DataFrame:
             .agg(F.max("batch_id").alias("batch_id")))
 
 
-def daily_volume(listings: DataFrame, as_of: datetime, since: date = VOLUME_SINCE) -> DataFrame:
+def daily_volume(listings: DataFrame, as_of: datetime, since: date = VOLUME_SINCE, keys: Sequence[str] = ()) -> DataFrame:
     """Closed listings and their manual count per terms-approval day in ``[since, as_of]``.
 
-    Columns: approval_date, volume, manual_volume.
+    Columns: the keys, approval_date, volume, manual_volume.
     """
     return (listings
             .where((F.col("is_active") == F.lit(False))
                    & (F.col("approval_date") >= date_lit(since))
                    & (F.col("approval_date") <= date_lit(as_of)))
-            .groupBy("approval_date")
+            .groupBy(*keys, "approval_date")
             .agg(F.count("listing_id").alias("volume"),
                  F.count_if(F.col("is_manual") == F.lit(True)).alias("manual_volume")))
 
@@ -69,14 +70,14 @@ def daily_calls(calls: DataFrame, as_of: datetime, skill: str = CALL_SKILL) -> D
 
 
 def daily_decisions(decisions: DataFrame, as_of: datetime,
-                    types: list[str] = DECISION_TYPES) -> DataFrame:
+                    types: list[str] = DECISION_TYPES, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct reviewed listings and distinct decisions per submission day.
 
-    Columns: submit_date, listings, decisions.
+    Columns: the keys, submit_date, listings, decisions.
     """
     return (decisions
             .where(F.col("submission_type").isin(*types) & (F.col("submit_date") <= date_lit(as_of)))
-            .groupBy("submit_date")
+            .groupBy(*keys, "submit_date")
             .agg(F.count_distinct("listing_id").alias("listings"),
                  F.count_distinct("decision_id").alias("decisions")))
 
@@ -93,16 +94,19 @@ def month_totals(daily: DataFrame, date_col: str, sums: dict[str, str]) -> DataF
 
 
 def trailing_rate(daily: DataFrame, date_col: str, num: str, den: str,
-                  days: int = 28) -> DataFrame:
+                  days: int = 28, keys: Sequence[str] = ()) -> DataFrame:
     """Unweighted mean of the daily ``num / den`` over ``[M - days, M)``, M the latest day.
 
-    One row: window_start, window_end, days, manual_rate. The latest day is
+    One row, or one for each of the keys, with its own latest day: the keys,
+    window_start, window_end, days, manual_rate. Without keys the latest day is
     found by a scalar subquery, so no join is needed.
     """
-    latest = daily.agg(F.max(date_col)).scalar()
+    if keys:
+        daily = daily.withColumn("_latest", F.max(date_col).over(Window.partitionBy(*keys)))
+    latest = F.col("_latest") if keys else daily.agg(F.max(date_col)).scalar()
     start = F.date_sub(latest, days)
     inside = (F.col(date_col) >= start) & (F.col(date_col) < latest)
-    return daily.agg(
+    return daily.groupBy(*keys).agg(
         F.first(start).alias("window_start"),
         F.first(latest).alias("window_end"),
         F.count_if(inside).alias("days"),
@@ -136,27 +140,28 @@ def daily_productivity(load: DataFrame) -> DataFrame:
                         F.col("listings").cast("double") / F.col("reviewers")))
 
 
-def weekday_productivity(daily: DataFrame) -> DataFrame:
-    """One row: mean listings per reviewer over Monday-to-Friday days, and the day count."""
+def weekday_productivity(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each of the keys: mean listings per reviewer over Monday-to-Friday days, and the day count."""
     weekday = F.weekday("review_date") < 5
-    return daily.agg(
+    return daily.groupBy(*keys).agg(
         F.avg(F.when(weekday, F.col("listings_per_reviewer"))).alias("productivity"),
         F.count_if(weekday).alias("days"),
     )
 
 
-def daily_share(daily: DataFrame, date_col: str, value: str, before: date | None = None) -> DataFrame:
+def daily_share(daily: DataFrame, date_col: str, value: str, before: date | None = None,
+                keys: Sequence[str] = ()) -> DataFrame:
     """Each day's share of its month's total, with the month's observed day count.
 
     ``before`` drops days from that date on (an unfinished month). The month
-    window holds at most 31 rows. Columns: the date, month_start,
+    window holds at most 31 rows. Columns: the keys, the date, month_start,
     observed_days, weekday, the value, daily_share.
     """
     if before is not None:
         daily = daily.where(F.col(date_col) < date_lit(before))
-    month = Window.partitionBy("month_start")
+    month = Window.partitionBy(*keys, "month_start")
     return (daily.withColumn("month_start", month_start(F.col(date_col)))
-            .select(date_col, "month_start",
+            .select(*keys, date_col, "month_start",
                     F.count(F.lit(1)).over(month).alias("observed_days"),
                     weekday_name(F.col(date_col)).alias("weekday"),
                     value,

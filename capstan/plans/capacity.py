@@ -23,6 +23,7 @@ from capstan.functions.dates import date_lit, days_in_month, month_start, weekda
 from capstan.operators import allocation as al
 from capstan.operators import models as ml
 from capstan.operators import rollups as ru
+from capstan.operators.ranking import exact_quantiles
 from capstan.session import workspace
 from capstan.sources.sinks import append_rows, merge_by_key, overwrite_partitions, path_exists
 from capstan.sources.tables import read_table
@@ -364,6 +365,24 @@ def plan_accuracy(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF)
                       F.try_divide(F.abs(error), F.col("actual_volume")).alias("abs_pct_error"))
 
 
+def call_handling_times(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """How long calls take on each queue, with exact quantiles, to turn expected calls into phone staff.
+
+    One row per queue name as stored, NULL included. Repeated call rows count
+    once; calls without a duration count in ``calls`` only.
+    """
+    calls = (read_table(spark, tables, "skill_calls").where(F.col("call_date") <= date_lit(as_of))
+             .select("call_id", "skill", "duration_sec").dropDuplicates(["call_id"]))
+    totals = calls.groupBy("skill").agg(
+        F.count(F.lit(1)).alias("calls"), F.count("duration_sec").alias("timed_calls"),
+        (F.sum("duration_sec") / F.lit(3600)).alias("total_hours"), F.avg("duration_sec").alias("mean_sec"),
+        F.max("duration_sec").alias("max_sec"))
+    quantiles = {"q1_sec": 0.25, "median_sec": 0.5, "q3_sec": 0.75, "p95_sec": 0.95}
+    found = exact_quantiles(calls, ["skill"], "duration_sec", "call_id", quantiles).withColumnRenamed("skill", "_skill")
+    return totals.join(found, F.col("skill").eqNullSafe(F.col("_skill")), "left").select(
+        "skill", "calls", "timed_calls", "total_hours", "mean_sec", *quantiles, "max_sec")
+
+
 # Horizon jobs with stand-in predictors.
 
 ALLOCATION_COLUMNS = ["date", "month_start", "weekday", "plan_volume", "base_share",

@@ -15,7 +15,7 @@ from capstan.config import ATTRIBUTES, DIALER_FORECAST_ID, GAIN_MARGIN, RUN_AS_O
 from capstan.functions.dates import date_lit, timestamp_lit
 from capstan.operators import features as fe
 from capstan.operators import models as ml
-from capstan.operators.ranking import rank_positions
+from capstan.operators.ranking import group_positions, rank_positions
 from capstan.session import workspace
 from capstan.sources.sinks import append_rows, path_exists, replace_table
 from capstan.sources.tables import read_table
@@ -279,6 +279,19 @@ def propensity_ranking_baseline(spark: SparkSession, tables: str,
         return ranked(scored).select("position", "listing_id", "expected_gain", "probability", "amount")
 
 
+def propensity_ranking_by_segment(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """The stand-in ranking of each customer segment by itself, for teams that call one segment each.
+
+    Listings without a segment form a group of their own. Positions count from 0.
+    """
+    with PropensityInputs(spark, tables, as_of, materialize=True) as inputs:
+        candidates = inputs.candidates()
+        feats = inputs.candidate_features(candidates).join(candidates.select("listing_id", fe.customer_segment().alias("segment")), "listing_id")
+        scored = with_gain(rating_rate_probability(inputs.training(), feats))
+        return group_positions(scored.select("segment", "listing_id", "expected_gain", "probability", "amount"), ["segment"],
+                               [F.col("expected_gain").desc(), F.col("listing_id").asc()]).drop("group_size")
+
+
 def model_record(spark: SparkSession, registry: DataFrame, training_rows: DataFrame,
                  listings: DataFrame, as_of: datetime, source: str,
                  model_type: str = "GBTClassifier",

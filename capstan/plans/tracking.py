@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, time
-from functools import reduce
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstan.config import RUN_AS_OF
 from capstan.functions.dates import date_lit
-from capstan.operators import rollups as ru
 from capstan.plans.capacity import CapacityHistory, fresh_actuals
-from capstan.session import checkpoint_root
+from capstan.plans.keyed import replayed_plans
 from capstan.sources.tables import read_table
 
 MEASURES = ["volume", "calls", "decisions"]
@@ -59,50 +56,6 @@ def error_summary(errors: DataFrame) -> DataFrame:
                  F.avg("in_band").alias("band_coverage")))
 
 
-def replay_plans(spark: SparkSession, tables: str, as_of: datetime) -> DataFrame:
-    """The stand-in capacity plan of every past plan release, from what was known on its release day.
-
-    The fact tables are rolled up to days once; each release (there are a few
-    a year) then reads the days before it.
-    """
-    checkpoint_root(spark)
-    plans = read_table(spark, tables, "plan_forecasts")
-    releases = plans.groupBy("batch_id").agg(F.to_date(F.max("created_at")).alias("day")).orderBy("batch_id").collect()
-    whole = CapacityHistory(spark, tables, as_of)
-    first = min((r["day"] for r in releases), default=as_of.date())
-    load = ru.reviewer_days(whole.table("second_reviews"), as_of, days=(as_of.date() - first).days + 182)
-    volume, calls, decisions, reviews = (
-        df.coalesce(1).checkpoint() for df in (whole.volume, whole.calls, whole.decisions, ru.daily_productivity(load)))
-    actuals = CapacityHistory(spark, tables, as_of)
-    actuals.volume, actuals.calls, actuals.decisions = volume, calls, decisions
-    batches = ru.batch_plans(plans).checkpoint()
-
-    def replay(batch: int, day) -> DataFrame:
-        known = CapacityHistory(spark, tables, datetime.combine(day, time()))
-        until = date_lit(known.as_of)
-        known.volume = volume.where(F.col("approval_date") <= until)
-        known.calls = calls.where(F.col("call_date") <= until)
-        known.decisions = decisions.where(F.col("submit_date") <= until)
-        known.productivity = ru.weekday_productivity(reviews.where(
-            (F.col("review_date") < until) & (F.col("review_date") >= F.date_sub(until, 182))))
-        known.plan_totals = batches.where(F.col("batch_id") == batch).select("month_start", "plan_volume")
-        days = known.with_staffing(known.baseline_decisions(known.baseline_calls(known.baseline_allocation())))
-        return days.where(F.col("date") <= date_lit(as_of)).select(
-            F.lit(batch).cast("long").alias("batch_id"), until.alias("as_of"), "date",
-            F.col("daily_volume").alias("predicted_volume"), F.col("calls").alias("predicted_calls"),
-            F.col("decisions").alias("predicted_decisions"), F.col("daily_staff").alias("predicted_staff"))
-
-    empty = spark.createDataFrame([], "batch_id long, as_of date, date date, predicted_volume double, "
-                                      "predicted_calls double, predicted_decisions double, predicted_staff double")
-    # One small job per release keeps each plan short; a few at a time overlap.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        parts = list(pool.map(lambda r: replay(*r).coalesce(1).checkpoint(), releases))
-    replayed = reduce(DataFrame.unionByName, parts, empty)
-    return with_actuals(replayed, fresh_actuals(actuals)).select(
-        "batch_id", "as_of", "date", "predicted_volume", "actual_volume", "predicted_calls", "actual_calls",
-        "predicted_decisions", "actual_decisions", "predicted_staff")
-
-
 # Jobs.
 
 def published_forecast_errors(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
@@ -117,5 +70,10 @@ def published_forecast_accuracy(spark: SparkSession, tables: str, as_of: datetim
 
 
 def capacity_walk_forward(spark: SparkSession, tables: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    """Backtest of the capacity plan over all past plan releases."""
-    return replay_plans(spark, tables, as_of)
+    """Backtest of the capacity plan: every past plan release from what was known on its day, beside what happened."""
+    predicted = replayed_plans(spark, tables, as_of).select(
+        "batch_id", "as_of", "date", F.col("daily_volume").alias("predicted_volume"), F.col("calls").alias("predicted_calls"),
+        F.col("decisions").alias("predicted_decisions"), F.col("daily_staff").alias("predicted_staff"))
+    return with_actuals(predicted, fresh_actuals(CapacityHistory(spark, tables, as_of))).select(
+        "batch_id", "as_of", "date", "predicted_volume", "actual_volume", "predicted_calls", "actual_calls",
+        "predicted_decisions", "actual_decisions", "predicted_staff")
