@@ -16,6 +16,7 @@ import json
 import os
 import re
 import unicodedata
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -181,7 +182,7 @@ class WordBpe:
         """Token ids of each word, given in the vocabulary's byte alphabet."""
         cuts = list(map(self.propose, words))
         sizes = np.fromiter(map(len, cuts), np.int64, len(cuts))
-        flat = np.fromiter((i for cut in cuts for i in cut), np.int64, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(cuts), np.int64, int(sizes.sum()))
         owner = np.repeat(np.arange(len(cuts)), sizes)
         same = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(flat[same] * len(self.tokens) + flat[same + 1], return_inverse=True)
@@ -199,6 +200,8 @@ class WordBpe:
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split()
 
     def _words(self, piece: str) -> list[str]:
+        if piece.isascii() and piece.isalpha():
+            return [piece]
         if _UNSETTLED.search(piece):
             return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(piece)]
         words = _WORD.findall(piece)
@@ -210,7 +213,10 @@ class WordBpe:
         """Encode pieces not met lately: their distinct words together."""
         found = [[] if p[:1] == " " else self._words(p) for p in pieces]
         words = list({w for ws in found for w in ws})
-        ids = dict(zip(words, (np.array(cut, "<u4").tobytes() for cut in self.encode_words(words))))
+        cuts = self.encode_words(words)
+        packed = np.fromiter(chain.from_iterable(cuts), "<u4").tobytes()
+        ends = [0, *accumulate(4 * len(cut) for cut in cuts)]
+        ids = {word: packed[a:b] for word, a, b in zip(words, ends, ends[1:])}
         for piece, ws in zip(pieces, found):
             special = self.special[piece[1:]].to_bytes(4, "little") if piece[:1] == " " else b""
             self.cache[piece] = special + b"".join([ids[w] for w in ws])
@@ -221,11 +227,11 @@ class WordBpe:
         if self.cached > CACHE_CHARACTERS:
             self.older, self.cache, self.cached = self.cache, {}, 0
         pieces = [self._pieces(text or "") for text in texts]
-        new = {p for ps in pieces for p in ps} - self.cache.keys()
-        for piece in new & self.older.keys():
+        new = set().union(*pieces).difference(self.cache)
+        for piece in new.intersection(self.older):
             self.cache[piece] = self.older.pop(piece)
             self.cached += len(piece) + 20
-        if new := list(new - self.cache.keys()):
+        if new := list(new.difference(self.cache)):
             self._learn(new)
         return [b"".join(map(self.cache.__getitem__, ps)) for ps in pieces]
 
