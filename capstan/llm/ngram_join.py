@@ -31,7 +31,8 @@ from capstan.session import checkpoint_root
 WORDS = 3
 PERCENT = 90
 TILE = 256
-TILE_NGRAMS = 1 << 19  # in each of the two pieces that meet in a tile
+TILE_NGRAMS = 1 << 21  # in each of the two pieces that meet in a tile
+BLOCK_NGRAMS = 1 << 19  # of all a tile's documents, multiplied at a time
 RANGES = 64
 SAMPLE_ROWS = 4000
 MEETING = 512
@@ -123,7 +124,18 @@ def sketched(text: Column, words: int, percent: int, common: np.ndarray) -> Colu
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Common members of every pair of sets: the incidence matrix times its transpose."""
+    """Common members of every pair of sorted sets, added up over blocks of columns: ranges of hashes."""
+    blocks = 1 + sum(map(len, sets)) // BLOCK_NGRAMS
+    edges = np.arange(1, blocks, dtype=np.uint64) * np.uint64((2**64 - 1) // blocks)
+    cuts = [[0, *np.searchsorted(s, edges).tolist(), len(s)] for s in sets]
+    total = np.zeros((len(sets), len(sets)), np.int64)
+    for block in range(blocks):
+        total += _product([s[c[block]:c[block + 1]] for s, c in zip(sets, cuts)])
+    return total
+
+
+def _product(sets: list[np.ndarray]) -> np.ndarray:
+    """The incidence matrix of some columns times its transpose."""
     size = len(sets)
     doc = np.repeat(np.arange(size), list(map(len, sets)))
     _, column, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)

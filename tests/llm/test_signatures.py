@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from capstan.llm import ngram_join
 from capstan.llm.ngram_join import signatures
 
 
@@ -21,3 +22,14 @@ def test_linked_sets_share_a_signature(percent):
         b = np.sort(rng.permutation(a)[lost:]) if rng.random() < 0.5 else a[lost:]
         assert 100 * len(b) >= percent * len(a)
         assert np.intersect1d(signatures(a, percent, common), signatures(b, percent, common)).size
+
+
+def test_overlaps_add_up_over_blocks(monkeypatch):
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 2**64, 900, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, rng.integers(1, 600))) for _ in range(60)]
+    expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    other = ~np.eye(len(sets), dtype=bool)
+    for block in (ngram_join.BLOCK_NGRAMS, 1000):
+        monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block)
+        assert (ngram_join.overlaps(sets) == expected)[other].all()
