@@ -168,12 +168,12 @@ class ExactAR:
         except np.linalg.LinAlgError:
             if len(u) == 1:
                 return np.array([np.inf])
-            # One problem without a solution must not fail the others of its batch.
-            return np.concatenate([self.objective(u[i:i + 1], rows[i:i + 1]) for i in range(len(u))])
+            # One problem without a solution must not fail the others of its batch: halving finds it in few steps.
+            half = len(u) // 2
+            return np.concatenate([self.objective(u[:half], rows[:half]), self.objective(u[half:], rows[half:])])
         f = 0.5 * self.n[rows] * np.log(prof["s"] / self.n[rows]) + 0.5 * prof["logdet"]
         return np.where(np.isfinite(f), f, np.inf)
 
-
     def loglik(self, mu: np.ndarray, phi: np.ndarray) -> np.ndarray:
         """Log-likelihood at (mu, phi) with only the innovation variance profiled out."""
         p = self.p
