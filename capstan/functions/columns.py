@@ -33,3 +33,9 @@ def one_hot(col: Column, vocabulary: list[str], names: list[str] | None = None,
     names = names or list(vocabulary)
     pairs = list(zip(vocabulary, names))[1 if drop_first else 0:]
     return [indicator(col == F.lit(level)).alias(name) for level, name in pairs]
+
+
+def loose_spelling(text: Column) -> Column:
+    """The text without trailing spaces and with A-Z in lower case; everything else stays."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(F.rtrim(text), upper, upper.lower())
