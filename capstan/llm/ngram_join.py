@@ -25,13 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstan.llm.graph import components
+from capstan.llm.running import stepwise
 from capstan.llm.words import Words, blocks, mix, shingle_set, text_blocks
 from capstan.session import checkpoint_root
 
 WORDS = 3
 PERCENT = 90
 TILE = 256
-TILE_NGRAMS = 1 << 21  # in each of the two pieces that meet in a tile
+TILE_NGRAMS = 1 << 20  # in each of the two pieces that meet in a tile
 BLOCK_NGRAMS = 1 << 19  # of all a tile's documents, multiplied at a time
 RANGES = 64
 SAMPLE_ROWS = 4000
@@ -272,15 +273,8 @@ def id_filter(ids: DataFrame) -> Callable[[Column], Column]:
     return test
 
 
-def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Classes of documents linked by similar n-gram sets.
-
-    Returns ``doc_id``, ``n_shingles`` (distinct n-grams; a shorter text is one
-    as a whole) and ``component_id``, the smallest doc_id that links reach.
-    Two documents link when their sets' intersection is at least ``percent``
-    hundredths of the union. Null, empty and blank texts link with nothing.
-    Rows that share a doc_id count as one document.
-    """
+def _spanning_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents' sketches, the nodes (one for equal sets) and links (a, b) that connect what is linked."""
     checkpoint_root(docs.sparkSession)
     common = common_ngrams(docs, words) if percent < 87 else np.zeros(0, np.uint64)
     sketches = (docs.select("doc_id", sketched(F.col("text"), words, percent, common).alias("s"))
@@ -315,11 +309,25 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     links = (docs.select(F.col("doc_id").alias("node"), "text").filter("text is not null").filter(wanted(F.col("doc_id")))
              .join(members, "node").select("node", "block", "text", F.explode("tiles").alias("tile"))
              .groupBy("block", "tile").applyInArrow(multiply, "a long, b long"))
-    placed = (sketches.drop("keys", "spread").join(nodes.select("n", "h1", "h2", "node"), ["n", "h1", "h2"], "left")
-              .select("doc_id", "n", F.coalesce("node", "doc_id").alias("node")))
-    # Different texts under one doc_id belong together.
-    texts = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-    final = components(links.union(texts.filter("a < b").select("a", "b")))
+    return sketches, nodes, links
+
+
+def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Classes of documents linked by similar n-gram sets.
+
+    Returns ``doc_id``, ``n_shingles`` (distinct n-grams; a shorter text is one
+    as a whole) and ``component_id``, the smallest doc_id that links reach.
+    Two documents link when their sets' intersection is at least ``percent``
+    hundredths of the union. Null, empty and blank texts link with nothing.
+    Rows that share a doc_id count as one document.
+    """
+    with stepwise(docs.sparkSession):
+        sketches, nodes, links = _spanning_links(docs, words, percent)
+        placed = (sketches.drop("keys", "spread").join(nodes.select("n", "h1", "h2", "node"), ["n", "h1", "h2"], "left")
+                  .select("doc_id", "n", F.coalesce("node", "doc_id").alias("node")))
+        # Different texts under one doc_id belong together.
+        texts = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+        final = components(links.union(texts.filter("a < b").select("a", "b")))
     return placed.join(final, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
 

@@ -1,10 +1,11 @@
-"""Linked sets always share a signature, whatever n-grams are common."""
+"""Near-duplicate search: signatures, column blocks and session settings."""
 
 import numpy as np
 import pytest
 
 from capstan.llm import ngram_join
-from capstan.llm.ngram_join import signatures
+from capstan.llm.ngram_join import linked_documents, signatures
+from capstan.llm.running import STEPWISE, stepwise
 
 
 @pytest.mark.parametrize("percent", [80, 90])
@@ -33,3 +34,18 @@ def test_overlaps_add_up_over_blocks(monkeypatch):
     for block in (ngram_join.BLOCK_NGRAMS, 1000):
         monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block)
         assert (ngram_join.overlaps(sets) == expected)[other].all()
+
+
+def test_stepwise_settings_end_with_the_job(spark):
+    """Near-duplicate search changes session settings only while it runs, also when it fails."""
+    before = {key: spark.conf.get(key, None) for key in STEPWISE}
+    with pytest.raises(ValueError), stepwise(spark):
+        assert {key: spark.conf.get(key) for key in STEPWISE} == STEPWISE
+        raise ValueError
+    assert {key: spark.conf.get(key, None) for key in STEPWISE} == before
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f"), (3, None)], "doc_id long, text string")
+    linked = linked_documents(docs)
+    rows = sorted(map(tuple, linked.collect()))
+    assert rows == [(1, 4, 1), (2, 4, 1), (3, 0, 3)]
+    assert sorted(map(tuple, linked.collect())) == rows
+    assert {key: spark.conf.get(key, None) for key in STEPWISE} == before
