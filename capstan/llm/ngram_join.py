@@ -17,22 +17,24 @@ spanning links leave a tile, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstan.llm.graph import components
 from capstan.llm.running import stepwise
-from capstan.llm.words import Words, blocks, mix, shingle_set, text_blocks
+from capstan.llm.words import BLOCK_BYTES, Words, blocks, mix, shingle_set, text_blocks
 from capstan.session import checkpoint_root
 
 WORDS = 3
 PERCENT = 90
 TILE = 256
-TILE_NGRAMS = 1 << 20  # in each of the two pieces that meet in a tile
+TILE_NGRAMS = 1 << 21  # in each of the two pieces that meet in a tile
 BLOCK_NGRAMS = 1 << 19  # of all a tile's documents, multiplied at a time
 RANGES = 64
 SAMPLE_ROWS = 4000
@@ -92,6 +94,31 @@ def packed_sets(text: Column, words: int) -> Column:
     return packed.asNondeterministic()(text)
 
 
+def compressed(text: Column) -> Column:
+    """Each text as a zstd frame; null stays null."""
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        zstd = zstandard.ZstdCompressor()
+        return pa.array([None if t is None else zstd.compress(t.encode("utf-8", "surrogatepass"))
+                         for block in text_blocks(texts) for t in block], pa.binary())
+
+    return pack.asNondeterministic()(text)
+
+
+def unpacked(frames: pa.ChunkedArray) -> Iterator[list[str]]:
+    """The texts of zstd frames, in runs of about BLOCK_BYTES."""
+    zstd, held, size = zstandard.ZstdDecompressor(), [], 0
+    for frame in chain.from_iterable(frames.chunks):
+        raw = zstd.decompress(frame.as_buffer())
+        held.append(raw.decode("utf-8", "surrogatepass"))
+        size += len(raw)
+        if size >= BLOCK_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """Sorted n-grams that several documents hold, in a sample of SAMPLE_ROWS; the largest hash ends them."""
     place = F.xxhash64("doc_id", "text")
@@ -299,14 +326,15 @@ def _spanning_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFram
     wanted = id_filter(members.select("node"))
 
     def multiply(tile: pa.Table) -> pa.Table:
-        sets = [s for chunk in tile["text"].chunks for block in text_blocks(chunk) for s in _sets(block, words)]
+        sets = [s for block in unpacked(tile["text"]) for s in _sets(block, words)]
         full = np.array(list(map(len, sets))) > 0
         links = spanning(tile["node"].to_numpy()[full], linked_pairs([s for s in sets if len(s)], percent)) if full.any() else []
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    # Texts travel to the tiles, not their n-gram sets: they compress, hashes do not.
+    # Texts travel to the tiles, not their n-gram sets: they compress, hashes do not. Long ones go to many tiles.
     links = (docs.select(F.col("doc_id").alias("node"), "text").filter("text is not null").filter(wanted(F.col("doc_id")))
+             .withColumn("text", compressed(F.col("text")))
              .join(members, "node").select("node", "block", "text", F.explode("tiles").alias("tile"))
              .groupBy("block", "tile").applyInArrow(multiply, "a long, b long"))
     return sketches, nodes, links
