@@ -13,11 +13,11 @@ import argparse
 import inspect
 from datetime import datetime
 
-from capstan.plans import audit, capacity, keyed, propensity, releases, series, tracking
+from capstan.plans import audit, capacity, keyed, propensity, releases, series, tracking, vocabulary
 from capstan.session import build_session
 from capstan.streaming import jobs as streams
 
-MODULES = [audit, capacity, keyed, tracking, releases, propensity, series, streams]
+MODULES = [audit, capacity, keyed, tracking, releases, propensity, vocabulary, series, streams]
 
 
 def find_job(name: str):
