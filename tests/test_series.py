@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from capstan.operators import arima_math as am
 from capstan.operators import series as so
 from capstan.plans import series as sp
 from capstan.plans import sql
@@ -241,6 +242,18 @@ def test_term_summary_both_methods(spark, sales):
     assert all(r["root_modulus"] > 1 for t, r in mle.items() if t != "mean")
 
 
+def test_standard_errors_beside_a_fit_at_the_unit_root():
+    rng = np.random.default_rng(5)
+    walks = [np.cumsum(rng.normal(1, 2, 40)) for _ in range(3)]
+    # A step of the numerical derivative leads from the second fit to a root of exactly 1.
+    mean, phi = np.ones(3), np.array([[0.2], [0.9999], [-0.3]])
+    got = am.exact_ar_standard_errors(walks, mean, phi, p=1)
+    assert np.isnan(got[1]).all()
+    for i in (0, 2):
+        alone = am.exact_ar_standard_errors(walks[i:i + 1], mean[:1], phi[i:i + 1], p=1)[0]
+        assert np.isfinite(alone).all() and got[i] == pytest.approx(alone)
+
+
 def test_mle_fits_are_local_maxima(spark):
     from capstan.operators import arima_math as am
     inputs = sp.SeriesInputs(spark, tables_dir("sf0.01"))
