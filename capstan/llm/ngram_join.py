@@ -4,9 +4,9 @@ Candidates. Two documents whose n-gram sets differ in at most d members agree
 on at least one of d + 1 hash ranges, so documents meet by their contents of
 such ranges. Below a similarity of 0.87 they meet by their first n-grams in a
 fixed order instead, of which linked documents share one; n-grams that are
-common in a bounded sample come last in it. How many n-grams fall into each of 64 fixed
-ranges bounds the difference of a pair from below, and drops nearly all chance
-meetings. Documents still connected form a block.
+common in a bounded sample come last in it. How many n-grams fall into each of some fixed
+ranges, at least 64 and more for larger sets, bounds the difference of a pair from below,
+and drops nearly all chance meetings. Documents still connected form a block.
 
 Product. Each block multiplies its sparse document by n-gram incidence matrix
 with its transpose, which accumulates the overlap of every pair, and drops the
@@ -36,7 +36,8 @@ PERCENT = 90
 TILE = 256
 TILE_NGRAMS = 1 << 21  # in each of the two pieces that meet in a tile
 BLOCK_NGRAMS = 1 << 19  # of all a tile's documents, multiplied at a time
-RANGES = 64
+RANGES = 64  # of the smallest sets
+RANGE_NGRAMS = 8  # at most, on average: with more in a range, chance differences stay below what a link allows
 SAMPLE_ROWS = 4000
 MEETING = 512
 FILTER_BITS = 1 << 23
@@ -130,6 +131,15 @@ def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     return np.append(found[count > 1], np.uint64(2**64 - 1))
 
 
+def range_counts(members: np.ndarray) -> np.ndarray:
+    """How many members fall into each hash range, at most 255. Each fourfold set size splits the ranges in four."""
+    bits = 6
+    while len(members) > RANGE_NGRAMS << bits:
+        bits += 2
+    at = (members >> np.uint64(64 - bits)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=1 << bits), 255).astype(np.uint8)
+
+
 def sketched(text: Column, words: int, percent: int, common: np.ndarray) -> Column:
     """Set size, a 128-bit digest of the set, its counts by hash range and its signatures, as one struct."""
     @F.arrow_udf("struct<n long, h1 long, h2 long, spread binary, keys array<long>>")
@@ -139,8 +149,7 @@ def sketched(text: Column, words: int, percent: int, common: np.ndarray) -> Colu
             for s in _sets(block, words):
                 keys = signatures(s, percent, common).view(np.int64)
                 digest = np.array([s.sum(), mix(s ^ np.uint64(len(s))).sum()], np.uint64).view(np.int64)
-                spread = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=RANGES)
-                rows.append((len(s), *digest.tolist(), np.minimum(spread, 255).astype(np.uint8).tobytes(), keys))
+                rows.append((len(s), *digest.tolist(), range_counts(s).tobytes(), keys))
         n, h1, h2, spreads, keys = zip(*rows) if rows else ((), (), (), (), ())
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *keys]))
@@ -208,11 +217,38 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return (100 + percent) * overlaps(sets) >= percent * (sizes[:, None] + sizes)
 
 
-def _may_link(n: np.ndarray, spread: np.ndarray, m: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
-    """Whether the difference that the range counts prove is within what the sizes allow."""
-    apart = np.abs(spread.astype(np.int16) - other).sum(-1, dtype=np.int64)
-    return (apart * (100 + percent) <= (100 - percent) * (n + m)) & (
-        100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+class Differences:
+    """Lower bounds for the differences of sets, from their sizes and range counts."""
+
+    def __init__(self, n: np.ndarray, spreads: list[bytes], percent: int):
+        self.n, self.percent = n, percent
+        # The counts by number of ranges: the row of each set that has as many, and the matrix.
+        self.counts: list[tuple[np.ndarray, np.ndarray]] = []
+        widths = np.array(list(map(len, spreads)))
+        finer = np.zeros((0, 0), np.uint8)
+        for width in [RANGES << 2 * i for i in range(int(widths.max() // RANGES).bit_length() // 2, -1, -1)]:
+            has = widths >= width
+            place = np.cumsum(has) - 1
+            counts = np.empty((int(has.sum()), width), np.uint8)
+            own = np.flatnonzero(widths == width)
+            counts[place[own]] = np.frombuffer(b"".join([spreads[i] for i in own]), np.uint8).reshape(-1, width)
+            if len(finer):
+                # Four ranges make one; a count above 255 stays 255.
+                joined = finer.reshape(len(finer), width, 4).sum(-1, dtype=np.int64)
+                counts[place[widths > width]] = np.minimum(joined, 255)
+            self.counts.insert(0, (np.where(has, place, -1), counts))
+            finer = counts
+
+    def may_link(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the proven difference of the sets a[i] and b[i] is within what their sizes allow."""
+        n, m = self.n[a], self.n[b]
+        near = 100 * np.minimum(n, m) >= self.percent * np.maximum(n, m)
+        for place, counts in self.counts:
+            at = np.flatnonzero(near & (place[a] >= 0) & (place[b] >= 0))
+            for some in np.array_split(at, 1 + len(at) * counts.shape[1] // BLOCK_BYTES):
+                apart = np.abs(counts[place[a[some]]].astype(np.int16) - counts[place[b[some]]]).sum(-1, dtype=np.int64)
+                near[some] = apart * (100 + self.percent) <= (100 - self.percent) * (n[some] + m[some])
+        return near
 
 
 def possible_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
@@ -221,8 +257,8 @@ def possible_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd
     Small meetings yield their pairs, larger ones spanning pairs only.
     """
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
-        node, n = rows["node"].to_numpy(), rows["n"].to_numpy()
-        spread = np.frombuffer(b"".join(rows["spread"]), np.uint8).reshape(-1, RANGES)
+        node = rows["node"].to_numpy()
+        sets = Differences(rows["n"].to_numpy(), rows["spread"].tolist(), percent)
         first = np.flatnonzero(np.append(True, (rows[["key", "part"]].to_numpy()[1:]
                                                 != rows[["key", "part"]].to_numpy()[:-1]).any(1)))
         sizes = np.diff(np.append(first, len(rows)))
@@ -230,11 +266,11 @@ def possible_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd
         out = []
         for step in range(1, 8):
             at = np.flatnonzero((run[step:] == run[:-step]) & small[step:])
-            at = at[_may_link(n[at], spread[at], n[at + step], spread[at + step], percent)]
+            at = at[sets.may_link(at, at + step)]
             out.append(np.column_stack([node[at], node[at + step]]))
         for start, size in zip(first[sizes > 8].tolist(), sizes[sizes > 8].tolist()):
-            r = slice(start, start + size)
-            near = np.array([_may_link(n[i], spread[i], n[r], spread[r], percent) for i in range(start, start + size)])
+            r = np.arange(start, start + size)
+            near = np.array([sets.may_link(np.full(size, i), r) for i in r])
             out.append(np.array(spanning(node[r], near), np.int64).reshape(-1, 2))
         return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
 

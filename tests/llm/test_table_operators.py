@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from capstan.llm import graph, line_dedup, mixing, neighbours, ngram_join, preferences, sharding
@@ -196,3 +197,16 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, frame, str(tmp_path)).columns == frame.columns
     assert 0 < corpus_pipeline.run(spark, str(tmp_path)).count()
+
+
+def test_only_near_copies_among_long_texts_meet_in_a_tile(spark):
+    rng = np.random.default_rng(3)
+    one, other, third = (rng.integers(0, 10**9, 3000).astype(str).tolist() for _ in range(3))
+    # Made-up texts: 1 and 2 are near copies of different length, on both sides of 2,048 n-grams; 3 and 4 are unrelated.
+    texts = [(1, one[:2040]), (2, one[:2060]), (3, other), (4, third)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id long, text string")
+    sketch = ngram_join.sketched(F.col("text"), 5, 80, np.array([2**64 - 1], np.uint64))
+    rows = docs.select(F.lit(0).alias("key"), F.lit(0).alias("part"), F.col("doc_id").alias("node"), sketch.alias("s"))
+    rows = rows.select("key", "part", "node", "s.n", "s.spread").toPandas()
+    pairs = [tuple(p) for found in ngram_join.possible_links(iter([rows]), 80) for p in found.to_numpy().tolist()]
+    assert pairs == [(1, 2)]
