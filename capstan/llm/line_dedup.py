@@ -116,12 +116,14 @@ def dedup_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         return pa.array([t if k is None else drop_lines(t, k)
                          for block in text_blocks(texts) for t, k in zip(block, bitmaps)], pa.string())
 
+    # Kept first, so that no task packs bitmaps and drops lines at once, which takes two Python workers.
     lost = keep_bitmaps(docs, min_length).select(
         F.col("doc").alias("_doc"), F.col("body").alias("_body"), F.col("n_dropped").alias("_lost"),
-        F.col("keep").alias("_keep"))
+        F.col("keep").alias("_keep")).checkpoint()
     joined = docs.join(lost, (F.coalesce(docs["doc_id"], F.lit(_LAST_ID)) == F.col("_doc"))
                        & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_body")), "left")
-    return (joined.withColumn("text", kept(docs["text"], F.col("_keep")))
+    # A later filter on the text would otherwise drop the lines a second time.
+    return (joined.withColumn("text", kept.asNondeterministic()(docs["text"], F.col("_keep")))
             .withColumn("n_dropped", F.coalesce("_lost", F.lit(0).cast("long")))
             .drop("_doc", "_body", "_lost", "_keep"))
 

@@ -11,10 +11,13 @@ exceeds the source.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from capstan.llm.running import running_total
+from capstan.session import checkpoint_root
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
@@ -60,6 +63,8 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
     weights in turn; targets share the total size and stop at ``most`` times
     the source. One row per source is held by the driver.
     """
+    checkpoint_root(sized.sparkSession)
+    sized = sized.checkpoint()  # sizes are read three times
     totals = sized.groupBy("source").agg(F.sum("size").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = np.array([r["n"] for r in totals], np.int64)
@@ -67,12 +72,16 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
     block = max(1, int(sizes.sum()) // (shards * BLOCKS_A_SHARD))
     quotas = np.array([apportion(targets, int(sizes.sum()) // block * (s + 1) // shards) for s in range(shards)])
     turns = np.random.default_rng(seed).random(len(sizes)) * sizes
-    plans = [(r["source"], i, int(sizes[i]), float(targets[i]), int(sizes[:i].sum()),
-              int(min(quotas[-1, i] * block, most * sizes[i])), int(turns[i]), quotas[:, i].tolist())
-             for i, r in enumerate(totals)]
-    plan = sized.sparkSession.createDataFrame(
-        plans, f"name {sized.schema['source'].dataType.simpleString()}, nr int, source_size long, target double, "
-               "start long, run long, turn long, quotas array<long>")
+    # An Arrow table becomes rows without Python workers on the executors.
+    plan = sized.sparkSession.createDataFrame(pa.table({
+        "name": pa.array([r["source"] for r in totals], to_arrow_type(sized.schema["source"].dataType)),
+        "nr": pa.array(range(len(sizes)), pa.int32()),
+        "source_size": sizes,
+        "target": targets,
+        "start": np.cumsum(sizes) - sizes,
+        "run": np.minimum(quotas[-1] * block, most * sizes),
+        "turn": turns.astype(np.int64),
+        "quotas": pa.array(quotas.T.tolist(), pa.list_(pa.int64()))}))
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "size").alias("draw")
     named = sized.select("doc_id", "source", "size", draw).join(

@@ -16,7 +16,7 @@ spanning links leave a tile, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -313,27 +313,18 @@ def tiled(members: DataFrame, percent: int) -> DataFrame:
             .select("node", "block", "tiles"))
 
 
-def id_filter(ids: DataFrame) -> Callable[[Column], Column]:
-    """A test that passes all ``ids`` (column node) and few others, from one megabyte of hash bits.
+def holding(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among ``ids`` (column node), and few others, from one megabyte of hash bits.
 
     It keeps most texts out of a shuffle; the join behind it decides.
     """
-    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
-    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("nr")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
-    bits = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
-    for nr, part in parts.collect():
-        bits[nr] = np.frombuffer(part, np.uint8)
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
-    @F.arrow_udf("boolean")
-    def wanted(bucket: pa.Array, position: pa.Array) -> pa.Array:
-        at = position.to_numpy()
-        return pa.array((bits[bucket.to_numpy(), at >> 3] >> (at & 7)).astype(np.uint8) & 1 == 1)
-
-    def test(column: Column) -> Column:
-        slot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-        return wanted(F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot))
-
-    return test
+    bits = ids.groupBy(F.shiftright(slot("node"), 6).alias("nr")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot("node") % 64).cast("int"))).alias("bits"))
+    return docs.join(F.broadcast(bits), (F.shiftright(slot("doc_id"), 6) == F.col("nr"))
+                     & (F.getbit("bits", slot("doc_id") % 64) == 1), "left_semi")
 
 
 def _spanning_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -359,7 +350,6 @@ def _spanning_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFram
     groups = components(met.mapInPandas(lambda rows: possible_links(rows, percent), "a long, b long"))
     sizes = nodes.groupBy("node").agg(F.max("n").alias("n"))
     members = tiled(groups.withColumnRenamed("component", "block").join(sizes, "node"), percent).checkpoint()
-    wanted = id_filter(members.select("node"))
 
     def multiply(tile: pa.Table) -> pa.Table:
         sets = [s for block in unpacked(tile["text"]) for s in _sets(block, words)]
@@ -369,8 +359,8 @@ def _spanning_links(docs: DataFrame, words: int, percent: int) -> tuple[DataFram
         return pa.table({"a": a, "b": b})
 
     # Texts travel to the tiles, not their n-gram sets: they compress, hashes do not. Long ones go to many tiles.
-    links = (docs.select(F.col("doc_id").alias("node"), "text").filter("text is not null").filter(wanted(F.col("doc_id")))
-             .withColumn("text", compressed(F.col("text")))
+    links = (holding(docs.select("doc_id", "text").filter("text is not null"), members.select("node"))
+             .select(F.col("doc_id").alias("node"), compressed(F.col("text")).alias("text"))
              .join(members, "node").select("node", "block", "text", F.explode("tiles").alias("tile"))
              .groupBy("block", "tile").applyInArrow(multiply, "a long, b long"))
     return sketches, nodes, links

@@ -89,6 +89,13 @@ def test_line_dedup(docs, rows, empty):
     assert line_dedup.line_dedup_report(empty).count() == 0
 
 
+def test_tasks_use_one_python_worker(spark, docs):
+    """Two Python steps in one task would hold two workers, each with its own memory."""
+    _, _, links = ngram_join._spanning_links(docs.select("doc_id", "text"), 3, 60)
+    for made in (line_dedup.dedup_lines(docs), corpus_pipeline.repeated_lines(spark, docs, ""), links):
+        assert made._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_bitmap_round_trip():
     lines = [f"line {i}" for i in range(20)]
     assert line_dedup.drop_lines("\n".join(lines), line_dedup.pack([2, 17])) == "\n".join(
